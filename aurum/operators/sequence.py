@@ -1,0 +1,38 @@
+"""Previous-row lookups within a key, without a per-key window.
+
+``F.lag(...).over(Window.partitionBy(key))`` sorts each key's rows in one
+task, which a hot account turns into one huge task.  Here rows get a
+global rank on (key, order), range-partitioned so a hot key is spread
+over many partitions, and each row is joined to the row ranked just
+before it.  The join is on a unique rank, so it is evenly spread.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aurum.operators.ranking import global_rank
+
+
+def with_previous(
+    df: DataFrame, key: str, order: list[Column], carry: list[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``carry`` from the previous row of the same ``key``.
+
+    ``order`` must make rows unique within a key.  The first row of a key
+    gets NULLs.  Rows with a NULL ``key`` are ranked together but never
+    matched to each other.
+    """
+    ranked = global_rank(df, [F.col(key).asc_nulls_first(), *order], rank_col="_seq")
+    prev = ranked.select(
+        (F.col("_seq") + F.lit(1)).alias("_seq"),
+        F.col(key).alias("_prev_key"),
+        *[F.col(c).alias(prefix + c) for c in carry],
+    )
+    joined = ranked.join(prev, "_seq", "left")
+    same = F.col("_prev_key") == F.col(key)
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in carry],
+    )
