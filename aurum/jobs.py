@@ -10,9 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aurum.plans import activity, cohorts, funnel, quality, revenue, segments
-from aurum.session import prepare
-from aurum.sources.tables import ACCOUNTS, TRADES, read_table
+from aurum.plans import (
+    activity,
+    approximate,
+    cohorts,
+    funnel,
+    history,
+    pipeline,
+    quality,
+    revenue,
+    segments,
+)
+from aurum.session import prepare, run_folder
+from aurum.sources import exports, ingest
+from aurum.sources.tables import ACCOUNTS, ORDER_EXPORTS, TRADES, USER_EXPORTS, read_table, table_path
 
 
 def _trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,3 +230,95 @@ def orders_before_registration(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.account_duplicates(_accounts(spark, folder))
+
+
+def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(prepare(spark), folder, name).select("file_name", "line_no", "line")
+
+
+def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows parsed from the raw order export lines."""
+    return ingest.ingest_orders(_lines(spark, folder, ORDER_EXPORTS), keep_extra=False)
+
+
+def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed account rows parsed from the raw user export lines."""
+    return ingest.ingest_users(_lines(spark, folder, USER_EXPORTS), keep_extra=False)
+
+
+def export_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_layouts(
+        _lines(spark, folder, ORDER_EXPORTS), _lines(spark, folder, USER_EXPORTS)
+    )
+
+
+def order_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.order_parse_audit(_lines(spark, folder, ORDER_EXPORTS))
+
+
+def user_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.user_parse_audit(_lines(spark, folder, USER_EXPORTS))
+
+
+def approx_monthly_active_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_monthly_active_traders(_trades(spark, folder))
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.order_value_percentiles(_trades(spark, folder))
+
+
+def approx_value_tier_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_value_tier_bounds(_trades(spark, folder))
+
+
+def heavy_hitter_traders(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.heavy_hitter_traders(_trades(spark, folder))
+
+
+def dedup_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return history.dedup_trades(_trades(spark, folder))
+
+
+def merge_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the order rows file by file into a keyed table stored for this run."""
+    return history.merge_trades(_trades(spark, folder), run_folder(spark, "merge_trades"))
+
+
+def upsert_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the current account dimension for this run and return it."""
+    return history.store_accounts(_accounts(spark, folder), run_folder(spark, "accounts_current"))
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the versioned account history for this run and return it."""
+    return history.store_account_history(
+        _accounts(spark, folder), run_folder(spark, "account_history")
+    )
+
+
+def write_trades_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order table partitioned by month and sorted by user and time; return it."""
+    return history.write_trades_clustered(
+        _trades(spark, folder), run_folder(spark, "trades_clustered")
+    )
+
+
+def run_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the eight standard analyses on the stored tables; write each result for this run."""
+    return pipeline.run_analyses(
+        prepare(spark),
+        table_path(folder, TRADES),
+        table_path(folder, ACCOUNTS),
+        run_folder(spark, "analyses"),
+    )
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both raw export tables, then run the eight analyses on what was loaded."""
+    return pipeline.nightly_refresh(
+        prepare(spark),
+        _lines(spark, folder, ORDER_EXPORTS),
+        _lines(spark, folder, USER_EXPORTS),
+        run_folder(spark, "nightly"),
+    )

@@ -83,25 +83,24 @@ def first_arrived_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def current_accounts(accounts: DataFrame) -> DataFrame:
-    """One account row per user_id from the latest export holding the user.
+def current_accounts(accounts: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """One account row per ``keys`` (by default per user) from the latest export holding it.
 
     Within the latest file, the greatest ``profile_orders`` wins, then the
     greatest ``deposits``, then the smallest by the remaining columns in
-    table order, NULL lowest throughout.  The first step keeps, per user,
-    only the rows of the winning (file, orders, deposits) triple; the second
-    takes the smallest of those by the remaining columns.
+    table order, NULL lowest throughout.  The first aggregate finds the
+    winning (file, orders, deposits) triple per key; the rows that carry it
+    are then reduced to the smallest by the remaining columns.
     """
     df = accounts.select(*ACCOUNT_COLUMNS)
-    desc = ["source_file", "profile_orders", "deposits"]
-    rest = [c for c in ACCOUNT_COLUMNS if c not in desc and c != "user_id"]
-    best = df.groupBy("user_id").agg(F.max(F.struct(*desc)).alias("_best"))
-    winners = df.join(best, "user_id").where(
-        F.struct(*desc).eqNullSafe(F.col("_best"))
-    )
+    keys = list(keys)
+    desc = [c for c in ("source_file", "profile_orders", "deposits") if c not in keys]
+    rest = [c for c in ACCOUNT_COLUMNS if c not in desc and c not in keys]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*desc)).alias("_best"))
+    winners = df.join(best, keys).where(F.struct(*desc).eqNullSafe(F.col("_best")))
     return (
-        winners.groupBy("user_id")
+        winners.groupBy(*keys)
         .agg(F.min(F.struct(*rest, *desc)).alias("_row"))
-        .select("user_id", *[F.col(f"_row.{c}").alias(c) for c in ACCOUNT_COLUMNS if c != "user_id"])
+        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in ACCOUNT_COLUMNS if c not in keys])
         .select(*ACCOUNT_COLUMNS)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job that stores tables, under the session's warehouse.
+
+    The warehouse (``spark.sql.warehouse.dir``) is where the cluster keeps
+    its tables, so every executor can reach it.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/aurum-runs/{name}-{uuid.uuid4().hex[:12]}"
