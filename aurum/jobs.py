@@ -16,6 +16,7 @@ from aurum.plans import (
     cohorts,
     funnel,
     history,
+    models,
     pipeline,
     quality,
     revenue,
@@ -322,3 +323,23 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
         _lines(spark, folder, USER_EXPORTS),
         run_folder(spark, "nightly"),
     )
+
+
+def user_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.user_kmeans_segments(_trades(spark, folder))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_propensity(_trades(spark, folder), _accounts(spark, folder))
+
+
+def customer_lifetime_value_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_lifetime_value_model(_trades(spark, folder), _accounts(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.revenue_forecast(_trades(spark, folder))
+
+
+def order_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.order_anomaly_scores(_trades(spark, folder))
