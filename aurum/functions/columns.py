@@ -33,9 +33,20 @@ def exact(c: Column | str) -> Column:
     return col(c).cast("decimal(20,0)")
 
 
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """Exact decimal ratio; a zero or NULL divisor gives NULL."""
-    return F.try_divide(col(num), col(den))
+def safe_ratio(
+    num: Column | str,
+    den: Column | str,
+    num_type: str = "decimal(28,6)",
+    den_type: str = "decimal(28,6)",
+) -> Column:
+    """Decimal ratio with a zero or NULL divisor giving NULL.
+
+    Spark sizes a decimal quotient from the operand types and keeps as few
+    as 6 decimals when both are wide, which can round a value twice.  The
+    operands are narrowed to types that hold the data first, so the quotient
+    keeps 10 or more decimals before the final rounding.
+    """
+    return F.try_divide(col(num).cast(num_type), col(den).cast(den_type))
 
 
 def count_ratio(num: Column | str, den: Column | str, places: int) -> Column:
@@ -44,8 +55,8 @@ def count_ratio(num: Column | str, den: Column | str, places: int) -> Column:
 
 
 def mean_of(total: Column | str, count: Column | str, places: int) -> Column:
-    """r``places`` of an exact decimal sum divided by a row count."""
-    return round_half_up(F.try_divide(col(total), exact(count)), places)
+    """r``places`` of an exact decimal sum (at most 6 decimals) divided by a row count."""
+    return round_half_up(safe_ratio(total, count, den_type="decimal(20,0)"), places)
 
 
 def label_or_unknown(c: Column | str, default: str = UNKNOWN) -> Column:

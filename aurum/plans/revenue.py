@@ -16,6 +16,7 @@ from aurum.functions.columns import (
     mean_of,
     month_label,
     round_half_up,
+    safe_ratio,
     tier_label,
 )
 from aurum.operators.ranking import assign_tiles, global_rank, top_n_per_group
@@ -95,7 +96,7 @@ def value_tiers(trades: DataFrame, tiles: int = TILES) -> DataFrame:
             F.col("num_users").cast("bigint").alias("num_users"),
             F.col("total_orders").cast("bigint").alias("total_orders"),
             round_half_up("tier_total", 2).alias("total_revenue"),
-            round_half_up(F.try_divide(F.col("tier_total") * 100, grand), 2).alias("revenue_share_pct"),
+            round_half_up(safe_ratio(F.col("tier_total") * 100, grand, "decimal(30,2)", "decimal(28,2)"), 2).alias("revenue_share_pct"),
             mean_of("mean_sum", "members", 2).alias("avg_order_value"),
         )
         .orderBy("tile")
@@ -158,7 +159,7 @@ def daily_gold_price(trades: DataFrame) -> DataFrame:
         "high",
         "low",
         F.col("_close.unit_price").alias("close"),
-        round_half_up(F.try_divide("_notional", "grams"), 4).alias("vwap"),
+        round_half_up(safe_ratio("_notional", "grams", "decimal(30,12)", "decimal(24,6)"), 4).alias("vwap"),
         F.col("grams").cast("decimal(38,6)").alias("grams"),
         "orders",
     ).orderBy("day")
@@ -186,7 +187,7 @@ def revenue_month_over_month(trades: DataFrame) -> DataFrame:
         F.col("amount").alias("prev_amount"),
     )
     joined = months.join(prev, "month", "left")
-    growth = F.try_divide((F.col("amount") - F.col("prev_amount")) * 100, F.col("prev_amount"))
+    growth = safe_ratio((F.col("amount") - F.col("prev_amount")) * 100, "prev_amount")
     return joined.select(
         "month",
         round_half_up("amount", 2).alias("gross_revenue"),
@@ -223,7 +224,9 @@ def revenue_running_total(trades: DataFrame) -> DataFrame:
 def fee_rate_breakdown(trades: DataFrame) -> DataFrame:
     """Orders, traders, value and fees per fee rate, with each rate's share of fees."""
     g = group_with_users(dated(trades), ["fee_rate"])
-    share = F.try_divide(F.col("fees") * 100, F.sum("fees").over(Window.partitionBy()))
+    share = safe_ratio(
+        F.col("fees") * 100, F.sum("fees").over(Window.partitionBy()), "decimal(30,14)", "decimal(30,14)"
+    )
     return g.select(
         "fee_rate",
         F.col("orders").alias("orders"),
@@ -269,7 +272,7 @@ def revenue_concentration(trades: DataFrame, top_fraction: int = 5) -> DataFrame
     )
     out = totals.join(top, "month", "left")
     share = F.when(
-        F.col("traders") > 0, F.try_divide(F.col("top_amount") * 100, F.col("month_amount"))
+        F.col("traders") > 0, safe_ratio(F.col("top_amount") * 100, "month_amount")
     )
     return out.select(
         "month",

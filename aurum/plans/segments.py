@@ -22,6 +22,7 @@ from aurum.functions.columns import (
     mean_of,
     recency_band,
     round_half_up,
+    safe_ratio,
     tier_label,
     verification_label,
 )
@@ -142,11 +143,11 @@ def _verification_view(accounts: DataFrame, trades: DataFrame, weighted: bool) -
         "total_users",
         "trading_users",
         count_ratio("trading_users", "total_users", 4).alias("activation_rate"),
-        round_half_up(F.try_divide("profile_orders_wsum", "profile_orders_w"), 1).alias(
+        round_half_up(safe_ratio("profile_orders_wsum", "profile_orders_w", den_type="decimal(20,0)"), 1).alias(
             "avg_lifetime_orders"
         ),
-        round_half_up(F.try_divide("deposits_wsum", "deposits_w"), 2).alias("avg_total_deposit"),
-        round_half_up(F.try_divide("withdrawals_wsum", "withdrawals_w"), 2).alias(
+        round_half_up(safe_ratio("deposits_wsum", "deposits_w", den_type="decimal(20,0)"), 2).alias("avg_total_deposit"),
+        round_half_up(safe_ratio("withdrawals_wsum", "withdrawals_w", den_type="decimal(20,0)"), 2).alias(
             "avg_total_withdraw"
         ),
     ).orderBy(F.desc_nulls_last("avg_total_deposit"), "verification_group")
