@@ -20,6 +20,7 @@ from aurum.functions.columns import (
     frequency_band,
     month_label,
     round_half_up,
+    safe_ratio,
 )
 from aurum.operators.rollups import dated, distinct_orders, known_users
 from aurum.operators.sequence import with_previous
@@ -60,7 +61,7 @@ def user_order_rollup(trades: DataFrame) -> DataFrame:
         F.col("amount").cast("double").alias("total_amount"),
         F.col("fees").cast("double").alias("total_fees"),
         F.col("grams").cast("double").alias("total_grams"),
-        F.try_divide("amount", exact("dated_orders")).cast("double").alias("avg_amount"),
+        safe_ratio("amount", "dated_orders", den_type="decimal(20,0)").cast("double").alias("avg_amount"),
     )
 
 

@@ -114,7 +114,7 @@ def trade_value_mismatch(trades: DataFrame, tol: float = MISMATCH_TOLERANCE) ->
             "source_file",
             "amount",
             "expected_amount",
-            F.try_divide(gap, scale).cast("double").alias("relative_gap"),
+            (gap.cast("double") / scale.cast("double")).alias("relative_gap"),
             "rows",
         )
         .orderBy("order_id", "source_file", "amount")
