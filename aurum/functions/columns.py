@@ -91,7 +91,10 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
 
 def elapsed_weeks(start: Column | str, end: Column | str) -> Column:
     """Whole 7-day periods from ``start`` to ``end``, exact to the microsecond."""
-    return F.floor(elapsed_micros(start, end) / F.lit(MICROS_PER_WEEK)).cast("bigint")
+    micros = elapsed_micros(start, end)
+    week = F.lit(MICROS_PER_WEEK)
+    # Subtracting the floor remainder first makes the division exact integer arithmetic.
+    return ((micros - F.pmod(micros, week)) / week).cast("bigint")
 
 
 def fee(amount: Column | str = "amount", rate: Column | str = "fee_rate") -> Column:

@@ -66,7 +66,11 @@ def cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> D
     """
     members = cohort_members(trades, since)
     # One row per cohort week: bounded by the calendar, so broadcasting is safe.
-    sizes = members.groupBy("cohort_week").agg(F.count("user_id").alias("cohort_size"))
+    # The same aggregate flags cohorts whose members include the NULL-user group.
+    sizes = members.groupBy("cohort_week").agg(
+        F.count("user_id").alias("cohort_size"),
+        F.max(F.col("user_id").isNull()).alias("has_null_user"),
+    )
     per_user = (
         cohort_orders(trades, members)
         .groupBy("cohort_week", "week_offset", "user_id")
@@ -86,7 +90,7 @@ def cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> D
         F.sum("fees").alias("fees"),
         F.sum("price_sum").alias("price_sum"),
     )
-    pseudo = members.where(F.col("user_id").isNull()).select(
+    pseudo = sizes.where("has_null_user").select(
         "cohort_week",
         F.lit(None).cast("bigint").alias("week_offset"),
         F.lit(0).cast("bigint").alias("retained_users"),
@@ -96,7 +100,7 @@ def cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> D
         F.lit(None).cast("decimal(38,14)").alias("fees"),
         F.lit(None).cast("decimal(34,6)").alias("price_sum"),
     )
-    rows = cells.unionByName(pseudo).join(F.broadcast(sizes), "cohort_week")
+    rows = cells.unionByName(pseudo).join(F.broadcast(sizes.drop("has_null_user")), "cohort_week")
     return rows.select(
         "cohort_week",
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
