@@ -73,6 +73,17 @@ def _run_steps(
     return statuses
 
 
+def sql_analysis(spark: SparkSession, sql: str) -> Analysis:
+    """An analysis written in Spark SQL over the views ``trades`` and ``accounts``."""
+
+    def run(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+        trades.createOrReplaceTempView("trades")
+        accounts.createOrReplaceTempView("accounts")
+        return spark.sql(sql)
+
+    return run
+
+
 def run_analyses(
     spark: SparkSession,
     trades_path: str,
@@ -80,15 +91,20 @@ def run_analyses(
     out_dir: str,
     since: dt.datetime = DEFAULT_SINCE,
     as_of: dt.datetime = DEFAULT_AS_OF,
+    extra_sql: tuple[tuple[str, str], ...] = (),
 ) -> DataFrame:
     """Run the eight analyses on stored tables, write each result, report a status per analysis.
 
-    Fails before running anything when either input table is missing or
-    empty.
+    ``extra_sql`` adds (name, SQL text) analyses run after the eight, over the
+    views ``trades`` and ``accounts``.  Fails before running anything when
+    either input table is missing or empty.
     """
     trades = scan_table(spark, trades_path)
     accounts = scan_table(spark, accounts_path)
-    statuses = _run_steps(trades, accounts, out_dir, standard_analyses(since, as_of))
+    analyses = standard_analyses(since, as_of) + [
+        (name, sql_analysis(spark, sql)) for name, sql in extra_sql
+    ]
+    statuses = _run_steps(trades, accounts, out_dir, analyses)
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
