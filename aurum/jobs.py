@@ -343,3 +343,11 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return models.order_anomaly_scores(_trades(spark, folder))
+
+
+def channel_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.channel_variants(_trades(spark, folder), _accounts(spark, folder))
+
+
+def verification_upgrades(spark: SparkSession, folder: str) -> DataFrame:
+    return history.verification_upgrades(_accounts(spark, folder))

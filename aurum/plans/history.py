@@ -187,3 +187,34 @@ def merge_trades(trades: DataFrame, table_path: str) -> DataFrame:
     elif not done:
         return trades.select(*TRADE_COLUMNS).limit(0)
     return merged_table(spark, table_path)
+
+
+def verification_upgrades(accounts: DataFrame) -> DataFrame:
+    """Per export file: users whose account became verified since their previous version.
+
+    Built on :func:`account_history`: a version counts when its
+    identity-check level is 1 or more and the user's previous version was
+    unverified (level NULL or 0).  ``upgraded_users`` counts those users in
+    the export file where the new version starts; ``users_in_file`` is the
+    number of users the file holds, for a rate.
+    """
+    versions = account_history(accounts)
+    w = Window.partitionBy("user_id").orderBy("version")
+    verified = F.coalesce(F.col("kyc_level") >= 1, F.lit(False))
+    prev_verified = F.lag(verified).over(w)
+    upgrades = (
+        versions.select("user_id", "valid_from_file", verified.alias("v"), prev_verified.alias("pv"))
+        .where(F.col("v") & (F.col("pv") == F.lit(False)))
+        .groupBy(F.col("valid_from_file").alias("source_file"))
+        .agg(F.count(F.lit(1)).alias("upgraded_users"))
+    )
+    in_file = accounts.groupBy("source_file").agg(F.count_distinct("user_id").alias("users_in_file"))
+    return (
+        in_file.join(upgrades, "source_file", "left")
+        .select(
+            "source_file",
+            F.col("users_in_file").cast("bigint").alias("users_in_file"),
+            F.coalesce("upgraded_users", F.lit(0)).cast("bigint").alias("upgraded_users"),
+        )
+        .orderBy("source_file")
+    )

@@ -215,3 +215,44 @@ def account_duplicates(accounts: DataFrame) -> DataFrame:
         )
         .orderBy("user_id")
     )
+
+
+def channel_variants(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Raw channel texts that collapse to the same trimmed, lower-cased label.
+
+    The analyses compare channel text exactly, so ``web``, ``Web`` and
+    ``web `` count as three channels.  This audit lists, for the order
+    channel and the signup channel, every raw text whose normalized label is
+    shared with another text, with its rows and distinct users, so the
+    variants can be fixed at the source.
+    """
+
+    def variants(df: DataFrame, column: str, source: str) -> DataFrame:
+        rows = df.where(F.col(column).isNotNull()).select(
+            F.col(column).alias("raw_text"), "user_id"
+        )
+        per_text = (
+            rows.groupBy("raw_text", "user_id")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("raw_text")
+            .agg(F.sum("rows").alias("rows"), F.count("user_id").alias("users"))
+            .withColumn("normalized", F.lower(F.btrim(F.col("raw_text"), F.lit(" \t\n\r"))))
+        )
+        shared = per_text.groupBy("normalized").agg(F.count(F.lit(1)).alias("variants"))
+        return (
+            per_text.join(shared.where(F.col("variants") > 1), "normalized")
+            .select(
+                F.lit(source).alias("source"),
+                "normalized",
+                "raw_text",
+                F.col("variants").cast("bigint").alias("variants"),
+                F.col("rows").cast("bigint").alias("rows"),
+                F.col("users").cast("bigint").alias("users"),
+            )
+        )
+
+    return (
+        variants(trades, "order_channel", "order_channel")
+        .unionByName(variants(accounts, "signup_channel", "signup_channel"))
+        .orderBy("source", "normalized", "raw_text")
+    )
