@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,29 +59,48 @@ def write_result(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+PARALLEL_ANALYSES = 4
+
+
+def _run_one(
+    trades: DataFrame, accounts: DataFrame, out_dir: str, name: str, fn: Analysis
+) -> tuple[str, str, int | None, str | None]:
+    try:
+        rows = write_result(fn(trades, accounts), os.path.join(out_dir, name))
+        return (name, "ok", rows, None)
+    except Exception as exc:  # one failed analysis must not stop the others
+        return (name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+
+
 def _run_steps(
     trades: DataFrame,
     accounts: DataFrame,
     out_dir: str,
     analyses: list[tuple[str, Analysis]],
+    parallel: int = PARALLEL_ANALYSES,
 ) -> list[tuple[str, str, int | None, str | None]]:
-    statuses = []
-    for name, fn in analyses:
-        try:
-            rows = write_result(fn(trades, accounts), os.path.join(out_dir, name))
-            statuses.append((name, "ok", rows, None))
-        except Exception as exc:  # one failed analysis must not stop the others
-            statuses.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
-    return statuses
+    """Run independent analyses as concurrent Spark jobs; statuses keep the given order.
+
+    The analyses share nothing but their inputs, so submitting a few at a
+    time keeps the cluster busy while small jobs finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_run_one, trades, accounts, out_dir, n, fn) for n, fn in analyses]
+        return [f.result() for f in futures]
 
 
 def sql_analysis(spark: SparkSession, sql: str) -> Analysis:
-    """An analysis written in Spark SQL over the views ``trades`` and ``accounts``."""
+    """An analysis written in Spark SQL over the tables ``trades`` and ``accounts``.
+
+    The tables are passed to ``spark.sql`` as named DataFrame arguments, so
+    concurrent analyses do not share session views.
+    """
 
     def run(trades: DataFrame, accounts: DataFrame) -> DataFrame:
-        trades.createOrReplaceTempView("trades")
-        accounts.createOrReplaceTempView("accounts")
-        return spark.sql(sql)
+        text = sql.replace("{", "{{").replace("}", "}}")
+        for name in ("trades", "accounts"):
+            text = re.sub(rf"\b{name}\b", "{" + name + "}", text)
+        return spark.sql(text, trades=trades, accounts=accounts)
 
     return run
 
