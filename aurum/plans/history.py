@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -127,7 +127,7 @@ def _applied_batches(spark: SparkSession, log_path: str) -> set[str]:
         return set()
 
 
-def apply_batches(rows: DataFrame, table_path: str) -> int:
+def apply_batches(rows: DataFrame, table_path: str) -> None:
     """Apply export batches (rows tagged with their ``source_file``) to the keyed order table.
 
     Each batch's latest copy per order is written as partition
@@ -135,7 +135,6 @@ def apply_batches(rows: DataFrame, table_path: str) -> int:
     overwritten, others are untouched, so re-applying a batch is harmless.
     The applied log is appended after the data is in place.
     """
-    spark = rows.sparkSession
     key = F.struct("source_file", *TRADE_VALUE_ORDER)
     per_batch = (
         rows.select(*TRADE_COLUMNS)
@@ -143,10 +142,8 @@ def apply_batches(rows: DataFrame, table_path: str) -> int:
         .agg(F.max(key).alias("_row"))
         .select("order_id", *[F.col(f"_row.{c}").alias(c) for c in TRADE_COLUMNS if c != "order_id"], "batch")
     )
-    seen = Observation(f"merge_{abs(hash(table_path))}")
     (
-        per_batch.observe(seen, F.count(F.lit(1)).alias("rows"))
-        .repartition("batch")
+        per_batch.repartition("batch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
@@ -158,7 +155,6 @@ def apply_batches(rows: DataFrame, table_path: str) -> int:
     applied.select("batch", F.col("rows").cast("long")).write.mode("append").parquet(
         os.path.join(table_path, "applied")
     )
-    return int(seen.get["rows"])
 
 
 def merged_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Scheduled runs: the eight standard analyses, and the nightly load-then-analyse refresh.
 
 Each analysis result is written as its own table; a failure is recorded
-and the run continues.  Row counts are observed during the write, so
-each result is computed once.
+and the run continues.  Row counts come from the written files, so each
+result is computed once.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aurum.plans import cohorts, funnel, revenue, segments
 from aurum.sources import ingest
-from aurum.sources.tables import scan_table
+from aurum.sources.tables import replace_table, scan_table
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -54,9 +54,7 @@ def standard_analyses(
 
 def write_result(df: DataFrame, path: str) -> int:
     """Write a result table, replacing it, and return the rows written."""
-    seen = Observation(f"rows_{abs(hash(path))}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+    return replace_table(df, path)
 
 
 PARALLEL_ANALYSES = 4

@@ -36,14 +36,11 @@ def scan_table(spark: SparkSession, path: str, require_rows: bool = True) -> Dat
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite the table at ``path`` with ``df`` and return the rows written.
 
-    The row count is observed during the write itself, so the input is read
-    once.
+    The count is taken from the written Parquet files, whose footers hold
+    row counts, so the input plan runs once.
     """
-    from pyspark.sql import Observation
-
-    seen = Observation("rows_written")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(seen.get["rows"])
+    return df.sparkSession.read.parquet(path).count()
