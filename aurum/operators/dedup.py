@@ -76,12 +76,6 @@ def latest_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def first_arrived_trades(trades: DataFrame) -> DataFrame:
-    """One row per order_id: the copy from the smallest export file, smallest values first."""
-    return extreme_per_key(
-        trades.select(*TRADE_COLUMNS), "order_id", ["source_file"] + TRADE_VALUE_ORDER, largest=False
-    )
-
 
 def current_accounts(accounts: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """One account row per ``keys`` (by default per user) from the latest export holding it.

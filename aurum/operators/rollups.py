@@ -52,21 +52,6 @@ def group_with_users(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def user_totals(trades: DataFrame) -> DataFrame:
-    """One row per user_id (NULL user ids form one row) over the given orders.
-
-    Columns: ``orders``, ``first_at``, ``last_at``, exact sums ``amount``,
-    ``fees``, ``grams``.
-    """
-    return trades.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.min("ordered_at").alias("first_at"),
-        F.max("ordered_at").alias("last_at"),
-        F.sum("amount").alias("amount"),
-        F.sum(fee()).alias("fees"),
-        F.sum("quantity").alias("grams"),
-    )
-
 
 def first_orders(trades: DataFrame) -> DataFrame:
     """Earliest dated order time per user (NULL user ids form one group)."""

@@ -37,13 +37,3 @@ def spark():
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
