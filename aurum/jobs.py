@@ -351,3 +351,7 @@ def channel_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def verification_upgrades(spark: SparkSession, folder: str) -> DataFrame:
     return history.verification_upgrades(_accounts(spark, folder))
+
+
+def export_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.export_lateness(_trades(spark, folder))

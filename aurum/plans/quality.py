@@ -256,3 +256,39 @@ def channel_variants(trades: DataFrame, accounts: DataFrame) -> DataFrame:
         .unionByName(variants(accounts, "signup_channel", "signup_channel"))
         .orderBy("source", "normalized", "raw_text")
     )
+
+
+LATE_AFTER_DAYS = 28
+
+
+def export_lateness(trades: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per order export file: how many of its dated rows arrived well after their order time.
+
+    The export date is the first ``yyyy-MM-dd`` in the file name (NULL when
+    the name has none).  A row is late when it was ordered more than
+    ``late_after_days`` days before that date.  Late rows still count in the
+    month or day they belong to; this audit shows how far back an export
+    revises earlier periods.
+    """
+    rows = trades.select(
+        "source_file",
+        "ordered_at",
+        F.try_to_date(
+            F.nullif(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1), F.lit("")), "yyyy-MM-dd"
+        ).alias("export_date"),
+    )
+    lag = F.datediff(F.col("export_date"), F.to_date("ordered_at"))
+    g = rows.groupBy("source_file", "export_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("ordered_at").alias("dated_rows"),
+        F.count_if(lag > late_after_days).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+    )
+    return g.select(
+        "source_file",
+        "export_date",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("dated_rows").cast("bigint").alias("dated_rows"),
+        F.col("late_rows").cast("bigint").alias("late_rows"),
+        F.col("max_lag_days").cast("int").alias("max_lag_days"),
+    ).orderBy("source_file")
