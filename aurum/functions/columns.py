@@ -89,6 +89,15 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
     return exact(elapsed_micros(start, end)) / F.lit(MICROS_PER_DAY).cast("decimal(12,0)")
 
 
+def elapsed_days_double(start: Column | str, end: Column | str) -> Column:
+    """Fractional days from ``start`` to ``end`` as the double nearest the exact ratio.
+
+    Whole microseconds are exact in a double, so one division rounds once;
+    casting the decimal quotient instead would round twice.
+    """
+    return elapsed_micros(start, end).cast("double") / F.lit(float(MICROS_PER_DAY))
+
+
 def elapsed_weeks(start: Column | str, end: Column | str) -> Column:
     """Whole 7-day periods from ``start`` to ``end``, exact to the microsecond."""
     micros = elapsed_micros(start, end)

@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference results against Spark results."""
+"""Comparison helpers: DuckDB results of the plain SQL against Spark results."""
 
 from __future__ import annotations
 

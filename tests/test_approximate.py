@@ -96,3 +96,38 @@ def test_heavy_hitters_bounds(trades):
     for user, r in got.items():
         assert abs(r["approx_orders"] - counts[user]) <= 0.001 * n
         assert r["share"] == pytest.approx(r["approx_orders"] / n)
+
+
+ACTIVATION_LAGS_SQL = """
+WITH per_user AS (
+    SELECT user_id, MIN(ordered_at) AS first_at
+    FROM trades
+    WHERE ordered_at IS NOT NULL AND user_id IS NOT NULL
+    GROUP BY user_id
+)
+SELECT COALESCE(a.signup_channel, 'Unknown') AS channel,
+       (epoch_us(p.first_at) - epoch_us(a.registered_at)) / 86400000000.0 AS lag
+FROM accounts a
+JOIN per_user p ON p.user_id = a.user_id
+WHERE a.registered_at IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_activation_lag_percentiles_rank_window(spark, folder):
+    from aurum import jobs
+    from tests.helpers import duck_rows
+
+    path = os.path.join(data_root(), folder)
+    _, rows = duck_rows(ACTIVATION_LAGS_SQL, path)
+    by_channel: dict[str, list[float]] = {}
+    for channel, lag in rows:
+        by_channel.setdefault(channel, []).append(float(lag))
+    out = jobs.activation_lag_percentiles(spark, path).collect()
+    assert sorted(r["channel"] for r in out) == sorted(by_channel)
+    for r in out:
+        lags = by_channel[r["channel"]]
+        assert r["activated"] == len(lags)
+        assert r["median_days"] <= r["p90_days"]
+        assert rank_window_ok(lags, r["median_days"], 0.5), r["channel"]
+        assert rank_window_ok(lags, r["p90_days"], 0.9), r["channel"]
