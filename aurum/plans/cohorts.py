@@ -25,7 +25,7 @@ from aurum.functions.columns import (
     week_label,
 )
 from aurum.operators.dedup import current_accounts
-from aurum.operators.rollups import dated, first_orders, known_users
+from aurum.operators.rollups import dated, first_orders, group_with_users, known_users
 
 DEFAULT_SINCE = dt.datetime(2025, 1, 1)
 NO_ACCOUNT = "No account"
@@ -63,35 +63,24 @@ def cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> D
     One row per (cohort_week, week_offset) holding orders.  Orders with a
     NULL user form a pseudo-member that no user count includes; its cohort
     gets one row with a NULL offset, zero counts and NULL sums.
+
+    Every member's first order falls in week 0, so a cohort's size is the
+    retained-user count of its week-0 cell: the per-user first orders are
+    aggregated once (for the join), not again for the sizes.  The NULL-user
+    group's first order comes from an aggregate over NULL-user rows only.
     """
-    members = cohort_members(trades, since)
-    # One row per cohort week: bounded by the calendar, so broadcasting is safe.
-    # The same aggregate flags cohorts whose members include the NULL-user group.
-    sizes = members.groupBy("cohort_week").agg(
-        F.count("user_id").alias("cohort_size"),
-        F.max(F.col("user_id").isNull()).alias("has_null_user"),
-    )
-    per_user = (
-        cohort_orders(trades, members)
-        .groupBy("cohort_week", "week_offset", "user_id")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("quantity").alias("grams"),
-            F.sum("amount").alias("amount"),
-            F.sum(fee()).alias("fees"),
-            F.sum("unit_price").alias("price_sum"),
-        )
-    )
-    cells = per_user.groupBy("cohort_week", "week_offset").agg(
-        F.count("user_id").alias("retained_users"),
-        F.sum("orders").alias("total_orders"),
-        F.sum("grams").alias("grams"),
-        F.sum("amount").alias("amount"),
-        F.sum("fees").alias("fees"),
-        F.sum("price_sum").alias("price_sum"),
+    members = known_users(cohort_members(trades, since))
+    cells = group_with_users(cohort_orders(trades, members), ["cohort_week", "week_offset"]).withColumnRenamed(
+        "users", "retained_users"
+    ).withColumnRenamed("orders", "total_orders")
+    null_first = (
+        dated(trades)
+        .where(F.col("user_id").isNull())
+        .agg(F.min("ordered_at").alias("first_at"))
+        .where(F.col("first_at") >= F.lit(since))
     )
-    pseudo = sizes.where("has_null_user").select(
-        "cohort_week",
+    pseudo = null_first.select(
+        week_label("first_at").alias("cohort_week"),
         F.lit(None).cast("bigint").alias("week_offset"),
         F.lit(0).cast("bigint").alias("retained_users"),
         F.lit(0).cast("bigint").alias("total_orders"),
@@ -100,7 +89,16 @@ def cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> D
         F.lit(None).cast("decimal(38,14)").alias("fees"),
         F.lit(None).cast("decimal(34,6)").alias("price_sum"),
     )
-    rows = cells.unionByName(pseudo).join(F.broadcast(sizes.drop("has_null_user")), "cohort_week")
+    # Rows are (cohort week × offset) cells, bounded by the calendar, so the
+    # per-cohort window below partitions a small table.
+    rows = cells.select(*pseudo.columns).unionByName(pseudo)
+    size = F.coalesce(
+        F.max(F.when(F.col("week_offset") == 0, F.col("retained_users"))).over(
+            Window.partitionBy("cohort_week")
+        ),
+        F.lit(0),
+    )
+    rows = rows.withColumn("cohort_size", size)
     return rows.select(
         "cohort_week",
         F.col("cohort_size").cast("bigint").alias("cohort_size"),
@@ -121,23 +119,20 @@ GRID_WEEKS = 12
 def retention_grid(retention: DataFrame, weeks: int = GRID_WEEKS) -> DataFrame:
     """Cohorts as rows and week offsets 0..``weeks`` as columns of retention rates.
 
-    ``retention`` is the result of :func:`cohort_retention`.  The pivot
-    values are listed, so Spark needs no extra pass to find them.
+    ``retention`` is the result of :func:`cohort_retention`.  One aggregate
+    per cohort picks each offset's rate (a cohort has one row per offset) and
+    the size, so the retention rows are read once and need no join.
     """
     offsets = list(range(weeks + 1))
-    grid = (
-        retention.where(F.col("week_offset").between(0, weeks))
-        .groupBy("cohort_week")
-        .pivot("week_offset", offsets)
-        .agg(F.first("retention_rate"))
+    rate_at = [
+        F.max(F.when(F.col("week_offset") == k, F.col("retention_rate"))).cast("double").alias(f"w{k:02d}")
+        for k in offsets
+    ]
+    return (
+        retention.groupBy("cohort_week")
+        .agg(F.max("cohort_size").alias("cohort_size"), *rate_at)
+        .orderBy("cohort_week")
     )
-    sizes = retention.groupBy("cohort_week").agg(F.max("cohort_size").alias("cohort_size"))
-    out = sizes.join(grid, "cohort_week", "left")
-    return out.select(
-        "cohort_week",
-        "cohort_size",
-        *[F.col(str(k)).cast("double").alias(f"w{k:02d}") for k in offsets],
-    ).orderBy("cohort_week")
 
 
 def monthly_cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
