@@ -136,13 +136,17 @@ def retention_grid(retention: DataFrame, weeks: int = GRID_WEEKS) -> DataFrame:
 
 
 def monthly_cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
-    """Calendar-month first-order cohorts by whole calendar months elapsed."""
+    """Calendar-month first-order cohorts by whole calendar months elapsed.
+
+    Every member's first order falls in month 0, so a cohort's size is the
+    retained-user count of its month-0 cell, taken by a window over the
+    (cohort × offset) cells rather than a second read of the per-user table.
+    """
     members = (
         known_users(first_orders(trades))
         .where(F.col("first_at") >= F.lit(since))
         .withColumn("cohort_month", month_label("first_at"))
     )
-    sizes = members.groupBy("cohort_month").agg(F.count("user_id").alias("cohort_size"))
     orders = known_users(dated(trades)).select("user_id", "ordered_at", "amount")
     joined = orders.join(members, "user_id").withColumn(
         "month_offset",
@@ -162,8 +166,11 @@ def monthly_cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SIN
             F.sum("amount").alias("amount"),
         )
     )
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("retained_users"))).over(
+        Window.partitionBy("cohort_month")
+    )
     return (
-        cells.join(F.broadcast(sizes), "cohort_month")
+        cells.withColumn("cohort_size", size)
         .select(
             "cohort_month",
             "month_offset",
