@@ -231,7 +231,8 @@ def channel_cohort_retention(
     """Weekly cohort retention split by each trader's signup channel.
 
     The channel comes from the user's current account row; users without one
-    are labelled ``No account``.
+    are labelled ``No account``.  A user has one channel, so each cohort
+    member sits in exactly one (channel, cohort) group.
     """
     channels = current_accounts(accounts).select(
         "user_id", label_or_unknown("signup_channel").alias("channel")
@@ -241,7 +242,6 @@ def channel_cohort_retention(
         .join(channels, "user_id", "left")
         .withColumn("channel", F.coalesce("channel", F.lit(NO_ACCOUNT)))
     )
-    sizes = members.groupBy("channel", "cohort_week").agg(F.count("user_id").alias("cohort_size"))
     cells = (
         cohort_orders(trades, members)
         .groupBy("channel", "cohort_week", "week_offset", "user_id")
@@ -249,8 +249,13 @@ def channel_cohort_retention(
         .groupBy("channel", "cohort_week", "week_offset")
         .agg(F.count("user_id").alias("retained_users"), F.sum("orders").alias("total_orders"))
     )
+    # Every member's first order is in week 0, so the week-0 cell holds the
+    # cohort's size; the window runs over (channel × cohort × offset) cells.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("retained_users"))).over(
+        Window.partitionBy("channel", "cohort_week")
+    )
     return (
-        cells.join(sizes, ["channel", "cohort_week"])
+        cells.withColumn("cohort_size", size)
         .select(
             "channel",
             "cohort_week",
