@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurum.functions.columns import elapsed_days, round_half_up
@@ -238,9 +238,11 @@ def channel_variants(trades: DataFrame, accounts: DataFrame) -> DataFrame:
             .agg(F.sum("rows").alias("rows"), F.count("user_id").alias("users"))
             .withColumn("normalized", F.lower(F.btrim(F.col("raw_text"), F.lit(" \t\n\r"))))
         )
-        shared = per_text.groupBy("normalized").agg(F.count(F.lit(1)).alias("variants"))
+        # One row per distinct raw text: a small table, counted per label by a window.
+        variants_of = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
         return (
-            per_text.join(shared.where(F.col("variants") > 1), "normalized")
+            per_text.withColumn("variants", variants_of)
+            .where(F.col("variants") > 1)
             .select(
                 F.lit(source).alias("source"),
                 "normalized",
