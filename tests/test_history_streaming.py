@@ -74,6 +74,18 @@ def test_streaming_monthly_revenue_restart(spark, trades):
     assert rows(result) == rows(revenue.monthly_revenue(trades))
     # A rerun with nothing new changes nothing.
     assert rows(stream_jobs.monthly_revenue(spark, landing, ckpt, out)) == rows(result)
+    # The newest snapshot of each month holds every (month, user) pair once.
+    log = spark.read.parquet(out + "_snapshots")
+    assert log.select("batch_id").distinct().count() >= 2
+    newest = log.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    pairs = spark.read.parquet(out + "_pairs").join(newest, ["part", "batch_id"])
+    expected = (
+        trades.where(F.col("ordered_at").isNotNull())
+        .select(F.date_format("ordered_at", "yyyy-MM").alias("month"), "user_id")
+        .distinct()
+    )
+    assert pairs.count() == expected.count()
+    assert pairs.select("month", "user_id").distinct().count() == expected.count()
 
 
 def test_streaming_keyed_jobs_equal_batch(spark, trades):
