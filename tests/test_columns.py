@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.columns import (
     count_ratio,
+    elapsed_days_double,
     elapsed_weeks,
     frequency_band,
     mean_of,
@@ -45,6 +46,26 @@ def test_elapsed_weeks_boundaries(spark):
     assert got == [w for _, w in cases]
 
 
+def test_elapsed_days_double_is_the_nearest_double(spark):
+    from fractions import Fraction
+
+    base = dt.datetime(2025, 1, 1)
+    spans = [
+        dt.timedelta(0),
+        dt.timedelta(microseconds=1),
+        dt.timedelta(days=16, hours=18, minutes=9, seconds=33, microseconds=760000),
+        dt.timedelta(days=1, seconds=1, microseconds=1),
+        -dt.timedelta(days=3, hours=7, microseconds=123457),
+        dt.timedelta(days=20000, microseconds=999999),
+    ]
+    rows = [(base, base + d) for d in spans]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(elapsed_days_double("a", "b")).collect()]
+    for d, value in zip(spans, got):
+        micros = (d.days * 86_400 + d.seconds) * 1_000_000 + d.microseconds
+        assert value == float(Fraction(micros, 86_400_000_000)), d
+
+
 def test_rounding_is_half_away_from_zero_on_exact_values(spark):
     df = spark.createDataFrame(
         [(Decimal("1.005"),), (Decimal("-1.005"),), (Decimal("2.675"),), (Decimal("0.125"),)],
