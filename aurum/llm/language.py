@@ -122,10 +122,11 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[float]], seed: i
     """
     kind = dict(docs.dtypes)["doc_id"]
     languages = sorted(profiles)
+    learned = np.array([profiles[x] for x in languages], dtype=np.float64)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prototypes = np.array([profiles[x] for x in languages], dtype=np.float64).reshape(len(languages), -1)
-        prototypes /= np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
+        prototypes = learned if languages else np.zeros((0, 1))
+        prototypes = prototypes / np.maximum(np.linalg.norm(prototypes, axis=1, keepdims=True), 1e-9)
         trigrams = TrigramVectors(prototypes.shape[1], seed) if languages else None
         for batch in batches:
             names, scores = [], []

@@ -189,7 +189,7 @@ def pack_sequences(
         return rows.drop(columns="shard").assign(sequence_id=(int(key[0]) << 24) + sequence, offset=offset)
 
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInPandas(
+    return sharded.repartition(shards, "shard").groupBy("shard").applyInPandas(
         pack,
         f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )
