@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         (args.users, ingest.load_users, "accounts"),
     ):
         report = loader(read_export_folder(spark, folder), os.path.join(args.out, f"{name}.parquet"))
-        print(f"{name}: {report.rows} rows from {len(report.rows_per_file)} files, "
+        print(f"{name}: {report.rows} rows from {report.files} files, "
               f"{report.missing_timestamps} missing or unparseable timestamps")
     return 0
 

@@ -238,13 +238,15 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed order rows parsed from the raw order export lines."""
-    return ingest.ingest_orders(_lines(spark, folder, ORDER_EXPORTS), keep_extra=False)
+    """Load the order exports into a stored order table with a report beside it; return the table."""
+    report = ingest.load_orders(_lines(spark, folder, ORDER_EXPORTS), run_folder(spark, "orders"))
+    return spark.read.parquet(report.table_path).select(*ingest.ORDER_COLUMNS)
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed account rows parsed from the raw user export lines."""
-    return ingest.ingest_users(_lines(spark, folder, USER_EXPORTS), keep_extra=False)
+    """Load the user exports into a stored account table with a report beside it; return the table."""
+    report = ingest.load_users(_lines(spark, folder, USER_EXPORTS), run_folder(spark, "users"))
+    return spark.read.parquet(report.table_path).select(*ingest.USER_COLUMNS)
 
 
 def export_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,8 +289,8 @@ def merge_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the current account dimension for this run and return it."""
-    return history.store_accounts(_accounts(spark, folder), run_folder(spark, "accounts_current"))
+    """Merge the account rows into a stored account dimension and return it."""
+    return history.merge_accounts(_accounts(spark, folder), run_folder(spark, "accounts_current"))
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:

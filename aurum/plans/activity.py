@@ -1,11 +1,7 @@
-"""Trader activity over time: per-user rollups, new and returning, win-backs, rolling actives.
-
-Where consecutive orders of one user must be compared, the plan uses the
-global-rank previous-row join of :mod:`aurum.operators.sequence` instead
-of a window per user, so a market-making account with a large share of all
-orders is spread over many tasks.  Windows are used only over tables that
-are bounded by the calendar (one row per day or month) or by the number of
-months per user.
+"""Activity analyses: who trades when, who returns and how often.
+
+Nothing here sorts a user's whole order history in one window: gaps and
+win-backs are found within each user's day, then between the user's days.
 """
 
 from __future__ import annotations
@@ -23,7 +19,6 @@ from aurum.functions.columns import (
     safe_ratio,
 )
 from aurum.operators.rollups import dated, distinct_orders, known_users
-from aurum.operators.sequence import with_previous
 
 REACTIVATION_GAP_DAYS = 90
 ROLLING_DAYS = 30
@@ -118,18 +113,24 @@ def new_vs_returning_traders(trades: DataFrame) -> DataFrame:
 def reactivated_traders(trades: DataFrame, gap_days: int = REACTIVATION_GAP_DAYS) -> DataFrame:
     """Per month, traders whose order came more than ``gap_days`` after their previous one.
 
-    Orders at the same instant share one time slot; the previous slot of a
-    user is found by the global-rank join.
+    Such an order is the user's first of its day (for gaps of a day or more),
+    so only each user's days are compared: a user has at most one row per day.
     """
-    slots = (
-        known_users(dated(trades))
-        .groupBy("user_id", "ordered_at")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    if gap_days < 1:
+        raise ValueError("gap_days must be at least 1")
+    rows = known_users(dated(trades)).withColumn("day", F.to_date("ordered_at"))
+    instants = rows.groupBy("user_id", "day", "ordered_at").agg(F.count(F.lit(1)).alias("rows"))
+    days = instants.groupBy("user_id", "day").agg(
+        F.min_by("rows", "ordered_at").alias("rows"),
+        F.min("ordered_at").alias("ordered_at"),
+        F.max("ordered_at").alias("last_at"),
+    )
+    previous = F.lag("last_at").over(Window.partitionBy("user_id").orderBy("day"))
+    back = (
+        days.withColumn("previous_at", previous)
+        .where(elapsed_days("previous_at", "ordered_at") > F.lit(gap_days))
+        .withColumn("month", month_label("ordered_at"))
     )
-    with_prev = with_previous(slots, "user_id", [F.col("ordered_at").asc()], ["ordered_at"])
-    back = with_prev.where(
-        elapsed_days("prev_ordered_at", "ordered_at") > F.lit(gap_days)
-    ).withColumn("month", month_label("ordered_at"))
     g = (
         back.groupBy("month", "user_id")
         .agg(F.sum("rows").alias("rows"))
@@ -196,16 +197,34 @@ def rolling_active_traders(trades: DataFrame, days: int = ROLLING_DAYS) -> DataF
 
 
 def inter_order_gaps(trades: DataFrame) -> DataFrame:
-    """Typical days between consecutive distinct orders, per frequency segment."""
-    orders = distinct_orders(trades)
-    seq = with_previous(
-        orders, "user_id", [F.col("ordered_at").asc(), F.col("order_id").asc()], ["ordered_at"]
-    )
-    per_user = seq.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("prev_ordered_at").alias("gaps"),
-        F.sum(elapsed_days("prev_ordered_at", "ordered_at")).alias("gap_sum"),
-        F.max(elapsed_days("prev_ordered_at", "ordered_at")).alias("gap_max"),
+    """Typical days between consecutive distinct orders, per frequency segment.
+
+    A user's gaps add up to the time from the first order to the last.  The
+    largest gap lies either within a day or between two days with orders, so
+    windows hold one user's orders of one day, or one row for each day.
+    """
+    orders = distinct_orders(trades).withColumn("day", F.to_date("ordered_at"))
+    before = F.lag("ordered_at").over(Window.partitionBy("user_id", "day").orderBy("ordered_at"))
+    days = (
+        orders.withColumn("gap", elapsed_days(before, "ordered_at"))
+        .groupBy("user_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("ordered_at").alias("first_at"),
+            F.max("ordered_at").alias("last_at"),
+            F.max("gap").alias("gap"),
+        )
+    )
+    day_before = F.lag("last_at").over(Window.partitionBy("user_id").orderBy("day"))
+    per_user = (
+        days.withColumn("gap", F.greatest("gap", elapsed_days(day_before, "first_at")))
+        .groupBy("user_id")
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("n") - 1).alias("gaps"),
+            elapsed_days(F.min("first_at"), F.max("last_at")).alias("gap_sum"),
+            F.max("gap").alias("gap_max"),
+        )
     )
     g = (
         per_user.where(F.col("n") >= 2)

@@ -25,6 +25,7 @@ from aurum.functions.columns import (
     week_label,
 )
 from aurum.operators.dedup import current_accounts
+from aurum.operators.joins import join_users
 from aurum.operators.rollups import dated, first_orders, group_with_users, known_users
 
 DEFAULT_SINCE = dt.datetime(2025, 1, 1)
@@ -51,7 +52,7 @@ def cohort_orders(trades: DataFrame, members: DataFrame) -> DataFrame:
         "user_id", "order_id", "ordered_at", "amount", "unit_price", "quantity", "fee_rate"
     )
     return (
-        orders.join(known_users(members), "user_id")
+        join_users(orders, known_users(members))
         .where(F.col("ordered_at") >= F.col("first_at"))
         .withColumn("week_offset", elapsed_weeks("first_at", "ordered_at"))
     )
@@ -147,19 +148,18 @@ def monthly_cohort_retention(trades: DataFrame, since: dt.datetime = DEFAULT_SIN
         .where(F.col("first_at") >= F.lit(since))
         .withColumn("cohort_month", month_label("first_at"))
     )
-    orders = known_users(dated(trades)).select("user_id", "ordered_at", "amount")
-    joined = orders.join(members, "user_id").withColumn(
+    # One row per user and month before the join, so an account with many orders is no hot key.
+    months = (
+        known_users(dated(trades))
+        .groupBy("user_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+    )
+    joined = months.join(members, "user_id").withColumn(
         "month_offset",
-        (
-            (F.year("ordered_at") - F.year("first_at")) * 12
-            + F.month("ordered_at")
-            - F.month("first_at")
-        ).cast("int"),
+        ((F.year("month") - F.year("first_at")) * 12 + F.month("month") - F.month("first_at")).cast("int"),
     )
     cells = (
-        joined.groupBy("cohort_month", "month_offset", "user_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
-        .groupBy("cohort_month", "month_offset")
+        joined.groupBy("cohort_month", "month_offset")
         .agg(
             F.count("user_id").alias("retained_users"),
             F.sum("orders").alias("total_orders"),

@@ -36,10 +36,33 @@ def upsert_accounts(accounts: DataFrame) -> DataFrame:
     return current_accounts(accounts)
 
 
-def store_accounts(accounts: DataFrame, path: str) -> DataFrame:
-    """Write the current account dimension to ``path``, replacing it; a rerun is a no-op in effect."""
-    current_accounts(accounts).write.mode("overwrite").parquet(path)
-    return accounts.sparkSession.read.parquet(path)
+def stored_accounts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of the account dimension stored at ``path``, or None before the first."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest)
+
+
+def merge_accounts(accounts: DataFrame, path: str) -> DataFrame:
+    """Merge account rows into the account dimension stored at ``path`` and return it.
+
+    Per user the row of the latest export wins, whether it is stored or new;
+    users that only one side holds are kept.  The result is written as a new
+    ``version`` partition and readers take the newest, so a failed run leaves
+    the old state.  Merging the same rows again changes nothing.  Earlier
+    versions stay until the table's owner removes them.
+    """
+    spark = accounts.sparkSession
+    rows, version = accounts.select(*ACCOUNT_COLUMNS), 1
+    before = stored_accounts(spark, path)
+    if before is not None:
+        rows = before.select(*ACCOUNT_COLUMNS).unionByName(rows)
+        version = (before.agg(F.max("version")).first()[0] or 0) + 1
+    current_accounts(rows).write.parquet(f"{path.rstrip('/')}/version={version}")
+    return stored_accounts(spark, path).select(*ACCOUNT_COLUMNS)
 
 
 HISTORY_COLUMNS = [

@@ -66,7 +66,7 @@ def _run_one(
         rows = write_result(fn(trades, accounts), os.path.join(out_dir, name))
         return (name, "ok", rows, None)
     except Exception as exc:  # one failed analysis must not stop the others
-        return (name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+        return (name, "failed", None, f"{type(exc).__name__}: {exc}")
 
 
 def _run_steps(
@@ -163,7 +163,7 @@ def nightly_refresh(
             steps.append((step, "ok", report.rows, None))
         except Exception as exc:  # report the failed load and skip the analyses
             loaded = False
-            steps.append((step, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            steps.append((step, "failed", None, f"{type(exc).__name__}: {exc}"))
     analyses = standard_analyses(since, as_of)
     if loaded:
         trades = spark.read.parquet(paths["ingest_orders"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aurum.functions.columns import elapsed_days, round_half_up
 from aurum.operators.dedup import ACCOUNT_COLUMNS, TRADE_VALUE_ORDER
+from aurum.operators.joins import join_users
 
 MISMATCH_TOLERANCE = 0.01
 
@@ -86,7 +87,7 @@ def duplicate_orders(trades: DataFrame) -> DataFrame:
 def orphan_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     """Orders whose user is missing (``no_user``) or has no account row (``no_account``)."""
     known = accounts.select("user_id").distinct()
-    no_account = trades.where(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti")
+    no_account = join_users(trades.where(F.col("user_id").isNotNull()), known, "left_anti")
     rows = trades.where(F.col("user_id").isNull()).withColumn("reason", F.lit("no_user")).unionByName(
         no_account.withColumn("reason", F.lit("no_account"))
     )
@@ -99,7 +100,9 @@ def orphan_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def trade_value_mismatch(trades: DataFrame, tol: float = MISMATCH_TOLERANCE) -> DataFrame:
     """Orders whose value differs from price × grams by more than ``tol`` (relative)."""
-    expected = F.round(F.col("unit_price") * F.col("quantity"), 2)
+    # At most 12 decimals and 38 digits, so the product is exact before it is rounded.
+    price, grams = (F.col(c).cast("decimal(18,6)") for c in ("unit_price", "quantity"))
+    expected = F.round(price * grams, 2)
     rows = trades.select(
         "order_id", "source_file", "amount", expected.cast("decimal(38,6)").alias("expected_amount")
     )
@@ -167,7 +170,7 @@ def orders_before_registration(accounts: DataFrame, trades: DataFrame) -> DataFr
         .agg(F.min("ordered_at").alias("ordered_at"))
     )
     early = (
-        orders.join(regs, "user_id")
+        join_users(orders, regs)
         .groupBy("user_id", "registered_at")
         .agg(
             F.min("ordered_at").alias("first_order_at"),

@@ -64,7 +64,6 @@ def lifetime_value(trades: DataFrame) -> DataFrame:
     return dated(trades).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").alias("total"),
-        F.avg("amount").alias("mean_amount"),
         F.sum(fee()).alias("fees"),
     )
 
@@ -84,7 +83,7 @@ def value_tiers(trades: DataFrame, tiles: int = TILES) -> DataFrame:
         F.count("user_id").alias("num_users"),
         F.sum("orders").alias("total_orders"),
         F.sum(F.round("total", 2)).alias("tier_total"),
-        F.sum(F.round("mean_amount", 2)).alias("mean_sum"),
+        F.sum(mean_of("total", "orders", 2)).alias("mean_sum"),
         F.count(F.lit(1)).alias("members"),
     )
     # At most ``tiles`` rows remain, so the grand-total window is tiny.
@@ -149,7 +148,7 @@ def daily_gold_price(trades: DataFrame) -> DataFrame:
         F.max(F.struct("ordered_at", "order_id", "unit_price")).alias("_close"),
         F.max("unit_price").alias("high"),
         F.min("unit_price").alias("low"),
-        F.sum(F.col("unit_price") * F.col("quantity")).alias("_notional"),
+        F.sum(F.col("unit_price").cast("decimal(14,6)") * F.col("quantity").cast("decimal(14,6)")).alias("_notional"),
         F.sum("quantity").alias("grams"),
         F.count(F.lit(1)).alias("orders"),
     )

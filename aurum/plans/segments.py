@@ -45,7 +45,6 @@ def rfm_features(trades: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
     per_user = dated(trades).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").alias("total"),
-        F.avg("amount").alias("mean_amount"),
         F.min("ordered_at").alias("first_at"),
         F.max("ordered_at").alias("last_at"),
     )
@@ -55,7 +54,7 @@ def rfm_features(trades: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
         "first_at",
         "last_at",
         F.round("total", 2).alias("monetary"),
-        F.round("mean_amount", 2).alias("aov"),
+        mean_of("total", "frequency", 2).alias("aov"),
         F.round(elapsed_days("last_at", F.lit(as_of)), 0).alias("recency"),
         F.round(elapsed_days("first_at", "last_at"), 0).alias("span"),
     ).select(
@@ -402,14 +401,14 @@ def customer_profile(
 
 def channel_crosstab(accounts: DataFrame, trades: DataFrame) -> DataFrame:
     """Signup channel against order channel: traders, orders and value per pair."""
-    rows = (
+    # One row per user and order channel before the join, so an account with many orders is no hot key.
+    per_user = (
         known_users(dated(trades))
-        .join(account_channels(accounts).withColumnRenamed("channel", "signup_channel"), "user_id")
-        .withColumn("order_channel", label_or_unknown("order_channel"))
+        .groupBy("user_id", label_or_unknown("order_channel").alias("order_channel"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
     )
     g = (
-        rows.groupBy("signup_channel", "order_channel", "user_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount"))
+        per_user.join(account_channels(accounts).withColumnRenamed("channel", "signup_channel"), "user_id")
         .groupBy("signup_channel", "order_channel")
         .agg(
             F.count("user_id").alias("traders"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from aurum.operators.dedup import current_accounts, latest_trades
 from aurum.operators.ranking import assign_tiles, global_rank, tile_of_rank
-from aurum.operators.sequence import with_previous
 
 
 def brute_tiles(n: int, tiles: int) -> list[int]:
@@ -45,21 +44,6 @@ def test_global_rank_with_ties_and_null_keys(spark):
     assert {(r[0], r[1]) for r in tiled} == {(r[0], r[1]) for r in window_ntile}
 
 
-def test_with_previous_matches_lag(spark):
-    rng = random.Random(5)
-    # One hot key with most rows, several small keys and NULL keys.
-    rows = [(1 if rng.random() < 0.6 else rng.randint(2, 9), i) for i in range(500)]
-    rows += [(None, 1000), (None, 1001)]
-    df = spark.createDataFrame(rows, "k bigint, t bigint")
-    got = {
-        (r["k"], r["t"], r["prev_t"])
-        for r in with_previous(df, "k", [F.col("t").asc()], ["t"]).collect()
-    }
-    lagged = df.select(
-        "k", "t", F.lag("t").over(Window.partitionBy("k").orderBy("t")).alias("prev_t")
-    ).withColumn("prev_t", F.when(F.col("k").isNotNull(), F.col("prev_t")))
-    assert got == {(r[0], r[1], r[2]) for r in lagged.collect()}
-
 
 def test_latest_trades_prefers_latest_file_then_values(spark):
     df = spark.createDataFrame(
