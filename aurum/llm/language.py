@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aurum.llm.shared import texts
+
 UNKNOWN = "und"
 SYMBOLS = 64  # word gap, 26 ASCII letters, and 37 classes shared by all other letters
 _LETTER = re.compile(r"[^\W\d_]")
@@ -85,7 +87,7 @@ def learn_profiles(
     table. Every text counts alike, whatever its length. Only the summed
     vectors, ``dimensions`` numbers for each language, reach the driver.
     """
-    rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    rows = texts(labelled, "doc_id", "text", "lang").where("text is not null and lang is not null")
     total = rows.count()
     if total > max_rows:
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(total)) < max_rows)
@@ -145,4 +147,4 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[float]], seed: i
                 names=["doc_id", "lang_pred", "score"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+    return texts(docs, "doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")

@@ -19,6 +19,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aurum.llm.shared import texts
+
 # Phrases counted at every place, with the label each gives.
 BASE_PHRASES = {
     "under the mit license": "mit",
@@ -251,7 +253,7 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, base: dict[s
                 names=["doc_id", *_FIELDS],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {kind}, {SCAN_TYPE}")
+    return texts(docs, "doc_id", "text").mapInArrow(scan, f"doc_id {kind}, {SCAN_TYPE}")
 
 
 _FIELDS = {

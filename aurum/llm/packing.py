@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import stored
+from aurum.llm.shared import stored, texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD = 4_096  # pieces that one task packs together
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000  # the first words met, which include the frequent ones
 _LOOSE_SPACE = re.compile(r" \s|\s ")
 _RARE = re.compile("[^\x00-ɏ -₿]")  # scripts in which Unicode versions may differ
 
@@ -50,9 +50,7 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         found = self.encode(f" {word}")
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(word) <= 64:
+        if len(self) < WORDS_KEPT and len(word) <= 64:
             self[word] = found
         return found
 
@@ -66,11 +64,8 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = [t["content"] for t in spec["added_tokens"]]
@@ -84,6 +79,15 @@ class ByteEncoder:
         self.model = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.words = _WordIds(self._ordinary)
 
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def _ordinary(self, text: str) -> bytes:
         return np.array(self.model.encode_ordinary(text), dtype="<u4").tobytes()
 
@@ -134,7 +138,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = 2_048, end_
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return texts(docs, "doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     )
 

@@ -29,10 +29,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import stored
+from aurum.llm.shared import stored, texts
 
 GRAM = 64
-BUFFER = 1 << 20  # bytes handled at once; anchors keep their place in 20 bits
+BUFFER = 1 << 18  # bytes handled at once; anchors keep their place in the low bits of their key
 CROWDED = 20_000  # surroundings of one anchor that a task may hold at once
 
 
@@ -304,8 +304,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] = (),
     therefore share their spans, which are the same for both.
     """
     kinds = dict(docs.dtypes)
-    keyed = docs.select(
-        F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", *carry, F.coalesce("text", F.lit("")).alias("text")
+    keyed = texts(
+        docs, F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", *carry, F.coalesce("text", F.lit("")).alias("text")
     )
     spans = repeated_spans(keyed, length).groupBy("doc_key")
     spans = stored(spans.agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))

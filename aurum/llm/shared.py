@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from aurum.session import checkpoint_dir
 
 
+ROWS_AT_ONCE = 500
+
+
+def texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of a table of texts, to be sent to Python a few hundred rows at a time.
+
+    Spark's default of 10,000 rows suits numbers. With long texts one batch
+    would take a large part of an executor's memory, several times over.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    return docs.select(*columns)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 

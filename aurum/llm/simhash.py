@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import connected_components, stored
+from aurum.llm.shared import connected_components, stored, texts
 
 LONGEST_LIST = 100  # posting lists above this length are linked through common neighbours
 
@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, words_each: int = 3) -> DataFrame:
                 [batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, fingerprint long")
+    return texts(docs, "doc_id", "text").mapInArrow(sign, f"doc_id {kind}, fingerprint long")
 
 
 def similar_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import stored
+from aurum.llm.shared import stored, texts
 
 CACHE_TYPE = "content string, tokenizer string, n_tokens long"
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000  # the first words met, which include the frequent ones
 
 
 @cache
@@ -37,9 +37,7 @@ class _WordCounts(dict):
 
     def __missing__(self, word: str) -> int:
         found = self.count(word)
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(word) <= 64:
+        if len(self) < WORDS_KEPT and len(word) <= 64:
             self[word] = found
         return found
 
@@ -103,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     spark = docs.sparkSession
     tokenizer = tokenizer_digest(tokenizer_path)
     text = F.coalesce("text", F.lit("")).alias("text")
-    keyed = docs.select("doc_id", text).withColumn("content", F.sha2(F.col("text").cast("binary"), 256))
+    keyed = texts(docs, "doc_id", text).withColumn("content", F.sha2(F.col("text").cast("binary"), 256))
 
     spark.createDataFrame([], CACHE_TYPE).write.mode("append").parquet(cache_path)
     known = spark.read.schema(CACHE_TYPE).parquet(cache_path)

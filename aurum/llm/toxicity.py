@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import stored
+from aurum.llm.shared import stored, texts
 
 WORD = re.compile(r"[^\W_]+")
 STEMS = (5, 6, 7)  # lengths of the word beginnings in the lexicon, beside whole words
 LEVELS = 6  # level 0: not in the lexicon
 GAP = 8  # a longer run of words outside the lexicon acts like one of this length
 CHAIN = 64  # words in one training sequence
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000  # the first words met, which include the frequent ones
 
 
 @dataclass
@@ -59,9 +59,7 @@ class _Levels(dict):
 
     def __missing__(self, word: str) -> int:
         level = max(self.lexicon.get(s, 0) for s in stems(word))
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(word) <= 64:
+        if len(self) < WORDS_KEPT and len(word) <= 64:
             self[word] = level
         return level
 
@@ -160,7 +158,7 @@ def learn_toxicity(labelled: DataFrame, labels: DataFrame, max_rows: int = 8_000
         .limit(max_rows)
     )
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).alias("half")
-    rows = stored(labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", half))
+    rows = stored(texts(labelled, "doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", half))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,6 +256,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 names=["doc_id", "score", "toxic_words", "spans"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return texts(docs, "doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, score double, toxic_words double, spans array<struct<start: long, end: long>>"
     )

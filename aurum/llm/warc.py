@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.llm.shared import stored
+from aurum.llm.shared import stored, texts
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
@@ -109,7 +109,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: dt.datetime = dt.da
     url gets an address made from its id.
     """
     html = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
+    keyed = texts(pages, "page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
     originals = stored(
         keyed.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
