@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), dtype=np.float64)
+    """Vectors of one length as rows, without a Python object for each component."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ def _block_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
     def compare(own: np.ndarray, own_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, copies: np.ndarray):
         """Links of members to rows, by single precision first and then exactly."""
         near = own.astype(np.float32) @ rows.astype(np.float32).T >= threshold - 1e-4
-        i, j = np.nonzero(near)
+        i, j = np.divmod(np.flatnonzero(near), len(rows))
         exact = np.concatenate(
             [np.einsum("nd,nd->n", own[i[k : k + 65536]], rows[j[k : k + 65536]]) for k in range(0, len(i), 65536)]
             or [np.zeros(0)]
@@ -138,14 +140,15 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, max_pivots: int
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            embeddings = batch.column("embedding").to_pylist()
+            embeddings = batch.column("embedding")
+            lengths = pc.list_value_length(embeddings).to_numpy()
             take, cells, visits = [], [], []
-            for n in {len(e) for e in embeddings}:
-                own = np.array([i for i, e in enumerate(embeddings) if len(e) == n])
+            for n in np.unique(lengths).tolist():
+                own = np.flatnonzero(lengths == n)
                 if n not in pivots:  # a length without a pivot is one cell
                     near, angle = np.zeros((len(own), 1), dtype=bool), np.zeros((len(own), 1))
                 else:
-                    cosine = _unit(np.array([embeddings[i] for i in own])) @ pivots[n].T
+                    cosine = _unit(_matrix(embeddings.take(pa.array(own)))) @ pivots[n].T
                     angle = np.arccos(np.clip(cosine, -1, 1))
                 near = angle <= angle.min(axis=1, keepdims=True) + reach
                 home = angle.argmin(axis=1)
