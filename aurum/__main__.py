@@ -5,6 +5,7 @@ Examples (also work under ``spark-submit``, which supplies the cluster)::
     python -m aurum list
     python -m aurum job monthly_revenue --tables /data/gold --out /data/results/monthly_revenue
     python -m aurum analyses --tables /data/gold --out /data/results
+    python -m aurum analyses --tables /data/gold --out /data/results --sql fees.sql
     python -m aurum load --orders /exports/orders --users /exports/users --out /data/gold
 """
 
@@ -14,6 +15,7 @@ import argparse
 import inspect
 import os
 import sys
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     analyses = sub.add_parser("analyses", help="run the eight standard analyses")
     analyses.add_argument("--tables", required=True)
     analyses.add_argument("--out", required=True)
+    analyses.add_argument("--sql", nargs="*", default=[], help="files of further analyses over trades and accounts")
     load = sub.add_parser("load", help="load raw CSV export folders into typed tables")
     load.add_argument("--orders", required=True, help="folder of order CSV exports")
     load.add_argument("--users", required=True, help="folder of user CSV exports")
@@ -69,8 +72,9 @@ def main(argv: list[str] | None = None) -> int:
         from aurum.plans import pipeline
         from aurum.sources.tables import ACCOUNTS, TRADES, table_path
 
+        extra_sql = tuple((Path(file).stem, Path(file).read_text(encoding="utf-8")) for file in args.sql)
         status = pipeline.run_analyses(
-            spark, table_path(args.tables, TRADES), table_path(args.tables, ACCOUNTS), args.out
+            spark, table_path(args.tables, TRADES), table_path(args.tables, ACCOUNTS), args.out, extra_sql=extra_sql
         )
         status.show(truncate=False)
         return 0 if status.where("status <> 'ok'").count() == 0 else 1

@@ -166,7 +166,7 @@ def apply_batches(rows: DataFrame, table_path: str) -> None:
         .select("order_id", *[F.col(f"_row.{c}").alias(c) for c in TRADE_COLUMNS if c != "order_id"], "batch")
     )
     (
-        per_batch.repartition("batch")
+        per_batch.repartitionByRange("batch", "order_id")  # a large batch is written by several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")

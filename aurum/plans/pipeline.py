@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -89,15 +88,14 @@ def _run_steps(
 def sql_analysis(spark: SparkSession, sql: str) -> Analysis:
     """An analysis written in Spark SQL over the tables ``trades`` and ``accounts``.
 
-    The tables are passed to ``spark.sql`` as named DataFrame arguments, so
-    concurrent analyses do not share session views.
+    The text runs as a subquery that sees the two tables as common table
+    expressions, so concurrent analyses do not share session views.
     """
 
     def run(trades: DataFrame, accounts: DataFrame) -> DataFrame:
-        text = sql.replace("{", "{{").replace("}", "}}")
-        for name in ("trades", "accounts"):
-            text = re.sub(rf"\b{name}\b", "{" + name + "}", text)
-        return spark.sql(text, trades=trades, accounts=accounts)
+        text = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        tables = "trades AS (SELECT * FROM {trades}), accounts AS (SELECT * FROM {accounts})"
+        return spark.sql(f"WITH {tables} SELECT * FROM (\n{text}\n)", trades=trades, accounts=accounts)
 
     return run
 

@@ -54,3 +54,11 @@ def test_nightly_refresh_reports_every_step(spark):
     bad = orders.where("file_name NOT LIKE '%.csv'")
     skipped = [tuple(r) for r in pipeline.nightly_refresh(spark, bad, users, tempfile.mkdtemp()).collect()]
     assert skipped[0][1] == "failed" and all(s[1] == "skipped" for s in skipped[2:])
+
+
+def test_sql_analysis_may_name_a_column_like_a_table(spark):
+    from aurum.plans.pipeline import sql_analysis
+
+    rows = spark.range(3)
+    found = sql_analysis(spark, "WITH t AS (SELECT * FROM trades) SELECT COUNT(*) AS trades FROM t; ")(rows, rows)
+    assert found.columns == ["trades"] and found.first()[0] == 3
