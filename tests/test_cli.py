@@ -32,3 +32,12 @@ def test_load_export_folders(spark, tmp_path):
     trades = spark.read.parquet(str(out / "trades.parquet"))
     assert trades.count() == 2 and trades.where("ordered_at IS NULL").count() == 1
     assert spark.read.parquet(str(out / "accounts.parquet")).first()["kyc_level"] == 1
+
+
+def test_analyses_from_sql_files(spark, tmp_path):
+    query = tmp_path / "orders_per_channel.sql"
+    query.write_text("SELECT order_channel, COUNT(*) AS trades FROM trades GROUP BY order_channel -- every order once\n")
+    tables, out = os.path.join(data_root(), "sf0.001"), tmp_path / "results"
+    assert main(["analyses", "--tables", tables, "--out", str(out), "--sql", str(query)]) == 0
+    counted = spark.read.parquet(str(out / "orders_per_channel")).agg({"trades": "sum"}).first()[0]
+    assert counted == spark.read.parquet(f"{tables}/trades.parquet").count()
