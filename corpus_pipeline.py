@@ -20,14 +20,20 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language can be told; those without any letter go."""
     profiles = language.learn_profiles(docs)
-    rejected = language.identify_language(docs, profiles).where(F.col("lang_pred") == language.UNKNOWN)
+    rejected = language.identify_language(_by_text(docs), profiles).where(F.col("lang_pred") == language.UNKNOWN)
     return _without(docs, rejected)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.simhash_groups(docs, words_each=3, max_bits=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of each near-duplicate group, the one with the smallest id.
+
+    Rows are numbered, because several may share an id or have none. Those without an id come last.
+    """
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = simhash.simhash_groups(rows.select(place.alias("doc_id"), "text"), words_each=3, max_bits=2)
+    others = stored(groups.where("doc_id.row <> component_id.row").select("doc_id.row"))
+    return rows.join(others, "row", "left_anti").select(*COLUMNS)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove documents that hold benchmark questions."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, decontamination.find_contamination(docs, benchmark))
+    return _without(docs, decontamination.find_contamination(_by_text(docs), benchmark))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,10 +63,16 @@ STAGES = [
 ]
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the text as id, for stages that judge a row by its text alone."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rejected ids. The ids are stored first, so that a short list is sent to every task."""
-    ids = stored(rejected.select("doc_id").distinct())
-    return docs.select(*COLUMNS).join(ids, "doc_id", "left_anti")
+    """``docs`` less the rejected texts. Their hashes are stored first, so that a short list is sent to every task."""
+    hashes = stored(rejected.select(F.col("doc_id").alias("text_hash")).distinct())
+    kept = docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash")).join(hashes, "text_hash", "left_anti")
+    return kept.select(*COLUMNS)
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
