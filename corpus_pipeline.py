@@ -18,8 +18,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
+    """Keep documents whose language can be told; those without any letter go.
+
+    Without labelled documents no language can be learned, and only the letters count.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     rejected = language.identify_language(_by_text(docs), profiles).where(F.col("lang_pred") == language.UNKNOWN)
     return _without(docs, rejected)
 

@@ -25,3 +25,9 @@ def test_one_row_stays_of_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, first), (0, second), (3, third)])
     left = corpus_pipeline.without_repeats(spark, docs, "")
     assert {r.text for r in left.collect()} == {first, second, third}
+
+
+def test_documents_without_language_labels_stay(spark):
+    texts = [made_up_text(1), "é", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, t, None, "web", 0) for i, t in enumerate(texts)], COLUMNS)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [0, 1]
