@@ -7,14 +7,18 @@ document, the placeholders are compared: one value in the item must stand for
 one value in the document throughout.
 
 Building every window of every document would cost far more than reading it.
-Each benchmark window therefore names its longest plain word, and documents
-are probed for those words first; windows are built only around them. All
-steps are DataFrame expressions.
+Each benchmark window therefore names its longest plain word, its anchor. A
+copy that holds a given share of an item's windows misses only the rest, so it
+holds at least one of any set that is larger than the rest. For each item such
+a set is probed, the windows with the longest anchors: windows are built only
+around these words. Documents in which a probed window occurs are candidates.
+In them all windows are built, and all windows of the item count. All steps
+are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurum.llm.shared import stored
@@ -27,6 +31,7 @@ UNITS = (
 ).split()
 PUNCTUATION = ".,;:!?\"'()[]{}|*_`$"
 BROADCAST_ROWS = 500_000  # benchmark words or windows that may be sent to every task
+STRETCH = 64  # places of a candidate document whose windows are built together
 
 
 def _bare(word: Column) -> Column:
@@ -90,22 +95,67 @@ def _windows(near: DataFrame, size: int, *keep: str) -> DataFrame:
     )
 
 
-def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """Windows of ``benchmark(item_id, text)``: start, hash, values, anchor word and windows of the item.
+def _plain(window: Column) -> Column:
+    """The words of a window that are no placeholders."""
+    return F.filter(window, lambda w: w["value"].isNull() & (w["word"] != ""))
 
-    Windows with fewer than two plain words are left out, and so are the item's
-    windows with the shorter anchors (at most half of them), because short
-    words are common and would be found all over the documents.
+
+def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> DataFrame:
+    """All windows of ``benchmark(item_id, text)``: start, hash, values, anchor word and windows of the item.
+
+    ``probed`` marks the windows of which every copy with ``min_share`` of the
+    windows holds one. They are those with the longest anchors, because short
+    words are common. A window without plain words has its longest value as
+    anchor and comes last.
     """
-    words = benchmark.where("text is not null").select("item_id", _words(F.trim("text")).alias("words"))
+    words = benchmark.where("text is not null").distinct().select(
+        "item_id", F.xxhash64("item_id", "text").alias("item_key"), _words(F.trim("text")).alias("words")
+    )
     words = words.withColumns({"skip": F.lit(0), "first": F.lit(0)})
-    plain = F.filter("window", lambda w: w["value"].isNull() & (w["word"] != ""))
-    longest = F.array_max(F.transform(plain, lambda w: F.struct(F.length(w["word"]).alias("n"), w["word"].alias("word"))))
-    found = _windows(words, size, "item_id").where(F.size(plain) >= 2).withColumn("anchor", longest["word"])
-    typical = found.groupBy("item_id").agg(F.percentile_approx(F.length("anchor"), 0.5).alias("typical"))
-    found = found.join(typical, "item_id").where(F.length("anchor") >= F.col("typical")).drop("typical")
-    items = found.groupBy("item_id").agg(F.countDistinct("start").alias("windows"))
-    return found.join(items, "item_id")
+
+    def longest(values: Column) -> Column:
+        return F.array_max(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("word"))))
+
+    found = _windows(words, size, "item_id", "item_key")
+    plain, values = longest(_plain(F.col("window"))["word"]), longest(F.col("window.value"))
+    found = found.withColumns({"anchor": F.coalesce(plain["word"], values["word"]), "n": F.coalesce(plain["n"], F.lit(0))})
+    found = found.where("anchor <> ''")
+    item = Window.partitionBy("item_key")
+    rank = F.row_number().over(item.orderBy(F.desc("n"), "start"))
+    found = found.withColumns({"windows": F.count("*").over(item), "rank": rank})
+    needed = F.ceil(F.col("windows") * min_share - 1e-9)
+    return found.withColumn("probed", F.col("rank") <= F.col("windows") - needed + 1).drop("n", "rank")
+
+
+def _candidates(words: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Pairs ``(doc_key, item_key)`` of documents and items that share a probed window."""
+    probed = items.where("probed")
+    anchors = _maybe_broadcast(probed.select(F.xxhash64("anchor").alias("probe")).distinct())
+    shortest = probed.agg(F.coalesce(F.min(F.length("anchor")), F.lit(1))).first()[0]
+    places = words.select("*", F.posexplode("words").alias("place", "raw")).where(F.length("raw") >= shortest)
+    places = places.withColumn("probe", F.xxhash64(_bare(F.col("raw")))).join(anchors, "probe")
+    begin = F.greatest(F.col("place") - size, F.lit(0))
+    near = places.select(
+        "doc_key",
+        _once(F.slice("words", begin + 1, F.col("place") + size - begin)).alias("words"),
+        F.when(F.col("place") >= size, 1).otherwise(0).alias("skip"),
+        F.greatest(F.col("place") - size + 1, F.lit(0)).alias("first"),
+    )
+    found = _windows(near, size, "doc_key").select("doc_key", "hash")
+    return found.join(_maybe_broadcast(probed.select("hash", "item_key")), "hash").select("doc_key", "item_key").distinct()
+
+
+def _all_windows(words: DataFrame, size: int) -> DataFrame:
+    """Every window of whole documents, built a stretch at a time."""
+
+    def stretch(at: Column) -> Column:
+        skip = F.when(at > 0, 1).otherwise(0)
+        part = F.slice("words", at - skip + 1, F.lit(STRETCH + size - 1) + skip)
+        return F.struct(part.alias("words"), skip.alias("skip"), at.alias("first"))
+
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRETCH))
+    parts = words.select("doc_id", "doc_key", F.explode(F.transform(starts, stretch)).alias("part"))
+    return _windows(parts.select("doc_id", "doc_key", "part.*"), size, "doc_id", "doc_key")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -119,42 +169,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     than ``size`` words cannot be told from chance and are never found. Rows
     that repeat a document or an item give one row.
     """
-    items = stored(benchmark_windows(benchmark.select("item_id", "text"), size))
-    anchors = _maybe_broadcast(items.select(F.xxhash64("anchor").alias("probe")).distinct())
-    shortest = items.agg(F.coalesce(F.min(F.length("anchor")), F.lit(1))).first()[0]
+    items = stored(benchmark_windows(benchmark.select("item_id", "text"), size, min_share))
+    keyed = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    candidates = stored(_candidates(keyed.select("doc_key", _words("text").alias("words")), items, size))
 
-    words = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), _words("text").alias("words")
-    )
-    places = words.select("*", F.posexplode("words").alias("place", "raw")).where(F.length("raw") >= shortest)
-    places = places.withColumn("probe", F.xxhash64(_bare(F.col("raw")))).join(anchors, "probe")
-    begin = F.greatest(F.col("place") - size, F.lit(0))
-    near = places.select(
-        "doc_id",
-        "doc_key",
-        _once(F.slice("words", begin + 1, F.col("place") + size - begin)).alias("words"),
-        F.when(F.col("place") >= size, 1).otherwise(0).alias("skip"),
-        F.greatest(F.col("place") - size + 1, F.lit(0)).alias("first"),
-    )
-    found = _windows(near, size, "doc_id", "doc_key").withColumnsRenamed({"window": "own", "start": "place"})
+    suspects = keyed.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi")
+    found = _all_windows(suspects.select("doc_id", "doc_key", _words("text").alias("words")), size)
+    found = found.withColumnsRenamed({"window": "own", "start": "place"})
     values = F.filter(
         F.zip_with("window", "own", lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("doc"))),
         lambda pair: pair["item"].isNotNull(),
     )
-    hits = found.join(_maybe_broadcast(items.select("item_id", "start", "windows", "hash", "window")), "hash").select(
-        "doc_id", "doc_key", "item_id", "windows", "start", "place", values.alias("values")
+    hits = found.join(_maybe_broadcast(items.drop("anchor", "probed")), "hash")
+    hits = hits.join(candidates, ["doc_key", "item_key"], "left_semi").select(
+        "doc_id", "doc_key", "item_id", "item_key", "windows", "start", "place", values.alias("values")
     )
 
     # Matches in line with each other share the distance between item and document place.
-    lines = hits.groupBy("doc_key", "item_id", (F.col("place") - F.col("start")).alias("line")).agg(
+    lines = hits.groupBy("doc_key", "item_key", (F.col("place") - F.col("start")).alias("line")).agg(
         F.first("doc_id").alias("doc_id"),
+        F.first("item_id").alias("item_id"),
         F.first("windows").alias("windows"),
         F.collect_set("start").alias("starts"),
         F.min("place").alias("first_word"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
-    pairs = lines.groupBy("doc_key", "item_id").agg(
+    pairs = lines.groupBy("doc_key", "item_key").agg(
         F.first("doc_id").alias("doc_id"),
+        F.first("item_id").alias("item_id"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.first("windows")).alias("share"),
         F.max_by("first_word", F.size("starts")).alias("first_word"),
         F.max_by("values", F.size("starts")).alias("values"),

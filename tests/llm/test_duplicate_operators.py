@@ -167,3 +167,20 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert {r.doc_id: r.reworded for r in found if r.item_id == 1} == {1: False, 2: True, 6: False, 7: True}
     assert decontamination.find_contamination(docs.limit(0), benchmark).count() == 0
     assert decontamination.find_contamination(docs, benchmark.limit(0)).count() == 0
+
+
+def contaminated(spark, items, texts):
+    """Pairs of place in ``texts`` and place in ``items``, with whether the copy is reworded."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.reworded for r in decontamination.find_contamination(docs, benchmark).collect()}
+
+
+def test_copies_with_another_long_word_are_found(spark):
+    # Question made up for the test.
+    item = (
+        "A farmer has 12 watermelons and sells 5 of them at the market for 3 coins each. "
+        "How much money does he get for the watermelons he sold?"
+    )
+    copy = item.replace("watermelons", "pumpkins")
+    assert contaminated(spark, [item], [copy, "filler " * 200 + copy, "filler " * 200]) == {(0, 0): False, (1, 0): False}
