@@ -31,6 +31,8 @@ UNITS = (
 ).split()
 PUNCTUATION = ".,;:!?\"'()[]{}|*_`$"
 BROADCAST_ROWS = 500_000  # benchmark words or windows that may be sent to every task
+PART_WORDS = 10  # plain words that must agree where only part of an item is found
+RENAMED_WORDS = 6  # plain words that must agree where a whole item is found with other values
 STRETCH = 64  # places of a candidate document whose windows are built together
 
 
@@ -100,9 +102,16 @@ def _plain(window: Column) -> Column:
     return F.filter(window, lambda w: w["value"].isNull() & (w["word"] != ""))
 
 
+def _weight(word: Column) -> Column:
+    """What a template word counts when plain words are counted."""
+    return F.when(word["value"].isNull() & (word["word"] != ""), 1).otherwise(0)
+
+
 def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> DataFrame:
     """All windows of ``benchmark(item_id, text)``: start, hash, values, anchor word and windows of the item.
 
+    ``plain`` lists the places of the window's plain words in the item.
+
     ``probed`` marks the windows of which every copy with ``min_share`` of the
     windows holds one. They are those with the longest anchors, because short
     words are common. A window without plain words has its longest value as
@@ -124,6 +133,8 @@ def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> Data
     rank = F.row_number().over(item.orderBy(F.desc("n"), "start"))
     found = found.withColumns({"windows": F.count("*").over(item), "rank": rank})
     needed = F.ceil(F.col("windows") * min_share - 1e-9)
+    own = F.transform("window", lambda w, i: F.struct((F.col("start") + i).alias("at"), _weight(w).alias("weight")))
+    found = found.withColumn("plain", F.filter(own, lambda w: w["weight"] > 0))
     return found.withColumn("probed", F.col("rank") <= F.col("windows") - needed + 1).drop("n", "rank")
 
 
@@ -165,6 +176,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     each pair in which at least ``min_share`` of the item's windows of
     ``size`` words occur and the placeholders agree. ``first_word`` is the
     place of the first match, and ``reworded`` tells whether values differ.
+
+    A statement shares many words with a short question that it answers. A
+    part of an item therefore counts only if at least ``PART_WORDS`` plain
+    words agree in one passage. Shorter matches must be whole items, with the
+    same values if fewer than ``RENAMED_WORDS`` plain words agree.
+
     Clean documents give no row. NULL texts hold nothing, and items of fewer
     than ``size`` words cannot be told from chance and are never found. Rows
     that repeat a document or an item give one row.
@@ -182,7 +199,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     )
     hits = found.join(_maybe_broadcast(items.drop("anchor", "probed")), "hash")
     hits = hits.join(candidates, ["doc_key", "item_key"], "left_semi").select(
-        "doc_id", "doc_key", "item_id", "item_key", "windows", "start", "place", values.alias("values")
+        "doc_id", "doc_key", "item_id", "item_key", "windows", "start", "plain", "place", values.alias("values")
     )
 
     # Matches in line with each other share the distance between item and document place.
@@ -193,16 +210,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
         F.collect_set("start").alias("starts"),
         F.min("place").alias("first_word"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_set("plain"))).alias("plain"),
     )
     pairs = lines.groupBy("doc_key", "item_key").agg(
         F.first("doc_id").alias("doc_id"),
         F.first("item_id").alias("item_id"),
         (F.size(F.array_distinct(F.flatten(F.collect_list("starts")))) / F.first("windows")).alias("share"),
-        F.max_by("first_word", F.size("starts")).alias("first_word"),
-        F.max_by("values", F.size("starts")).alias("values"),
+        F.max_by(F.struct("line", "first_word", "values", "starts"), F.size("starts")).alias("best"),
+        F.collect_list(F.struct("line", "plain")).alias("lines"),
+        F.first("windows").alias("windows"),
     )
-    agree = F.size("values") == F.size(F.array_distinct("values.item"))
-    reworded = F.exists("values", lambda pair: pair["item"] != pair["doc"])
-    return pairs.where((F.col("share") >= min_share) & agree).select(
-        "doc_id", "item_id", "share", F.col("first_word").cast("long"), reworded.alias("reworded")
+    agree = F.size("best.values") == F.size(F.array_distinct("best.values.item"))
+    reworded = F.exists("best.values", lambda pair: pair["item"] != pair["doc"])
+    # A few words put in or left out continue the copy on a line close by.
+    close = F.filter("lines", lambda other: F.abs(other["line"] - F.col("best.line")) <= size)
+    plain = F.aggregate(F.array_distinct(F.flatten(close["plain"])), F.lit(0), lambda n, word: n + word["weight"])
+    whole = (F.size("best.starts") == F.col("windows")) & ((plain >= RENAMED_WORDS) | ~reworded)
+    return pairs.where((F.col("share") >= min_share) & agree & ((plain >= PART_WORDS) | whole)).select(
+        "doc_id", "item_id", "share", F.col("best.first_word").cast("long").alias("first_word"), reworded.alias("reworded")
     )

@@ -184,3 +184,16 @@ def test_copies_with_another_long_word_are_found(spark):
     )
     copy = item.replace("watermelons", "pumpkins")
     assert contaminated(spark, [item], [copy, "filler " * 200 + copy, "filler " * 200]) == {(0, 0): False, (1, 0): False}
+
+
+def test_statements_are_no_copies_of_short_questions(spark):
+    # Questions and statements made up for the test.
+    items = ["What is the capital of France?", "What is the largest planet in the solar system?"]
+    texts = [
+        "Rome is the capital of Italy.",
+        "Paris is the capital of France.",
+        "Jupiter is the largest planet in the solar system.",
+        f"Quiz: {items[0]} Paris.",
+        f"Quiz: {items[1]} Jupiter.",
+    ]
+    assert contaminated(spark, items, texts) == {(3, 0): False, (4, 1): False}
