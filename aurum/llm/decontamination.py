@@ -29,6 +29,15 @@ UNITS = (
     "pound pounds ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week "
     "weeks month months year years percent dollar dollars euro euros cent cents degree degrees mph kmh"
 ).split()
+# Words that are no names, wherever they have a capital.
+NO_NAMES = (
+    "a an the this that these those i you he she it we they me him her us them my your his its our their who whom whose "
+    "what which when where why how is are was were am be been do does did has have had can could would should shall must "
+    "if then than and or but nor so because since while until although though whether as at by for from in into of off on "
+    "onto out over to under up with without within about above after again against all also any before below between both "
+    "during each either every few first finally here last later many more most much neither next no not now one only other "
+    "some such suppose there therefore three through thus too two very yes yet"
+).split()
 PUNCTUATION = ".,;:!?\"'()[]{}|*_`$"
 BROADCAST_ROWS = 500_000  # benchmark words or windows that may be sent to every task
 PART_WORDS = 10  # plain words that must agree where only part of an item is found
@@ -42,11 +51,40 @@ def _bare(word: Column) -> Column:
     return F.lower(F.when(word < "0", F.btrim(word, marks)).otherwise(F.rtrim(word, marks)))
 
 
-def template(words: Column) -> Column:
+def _capital(raw: Column, bare: Column) -> Column:
+    return F.left(F.btrim(raw, F.lit(PUNCTUATION)), F.lit(1)) != F.left(bare, F.lit(1))
+
+
+def _ends(word: Column) -> Column:
+    """Whether a sentence ends with the word."""
+    return F.right(word, F.lit(1)).isin(".", "!", "?", ":")
+
+
+def sentence_openers(benchmark: DataFrame) -> list[str]:
+    """Words that start sentences of ``benchmark(text)`` and are no names.
+
+    Elsewhere they are written small more often than with a capital.
+    """
+    words = benchmark.where("text is not null").select(_words(F.trim("text")).alias("words"))
+    words = words.select("words", F.posexplode("words").alias("i", "raw"))
+    before = F.when(F.col("i") > 0, F.get("words", F.col("i") - 1)).otherwise(".")
+    bare = _bare(F.col("raw"))
+    words = words.select(bare.alias("word"), _capital(F.col("raw"), bare).alias("capital"), _ends(before).alias("starts"))
+    uses = words.groupBy("word").agg(
+        F.count_if(F.col("capital") & F.col("starts")).alias("opens"),
+        F.count_if(F.col("capital") & ~F.col("starts")).alias("named"),
+        F.count_if(~F.col("capital")).alias("small"),
+    )
+    return sorted(row.word for row in uses.where("opens > 0 and small > named").select("word").collect())
+
+
+def template(words: Column, openers: list[str]) -> Column:
     """Template of an array of words: structs of ``word`` and the ``value`` a placeholder stands for.
 
     A number is a word that starts with a digit, a unit is a word of ``UNITS``
-    after a number, and a name is a capitalised word that starts no sentence.
+    after a number, and a name is a capitalised word. Words of ``NO_NAMES``
+    are never names, and those of ``openers`` are none where they start a
+    sentence. Both lists hold for benchmark and documents alike.
     """
 
     def is_number(bare: Column) -> Column:
@@ -55,12 +93,11 @@ def template(words: Column) -> Column:
     def one(raw: Column, i: Column) -> Column:
         before = F.when(i > 0, F.get(words, i - 1)).otherwise(".")
         bare = _bare(raw)
-        starts = F.right(before, F.lit(1)).isin(".", "!", "?", ":")
-        capital = F.left(F.btrim(raw, F.lit(PUNCTUATION)), F.lit(1)) != F.left(bare, F.lit(1))
+        common = bare.isin(NO_NAMES) | (_ends(before) & bare.isin(openers))
         kind = (
             F.when(is_number(bare), "#number")
             .when(bare.isin(UNITS) & is_number(_bare(before)), "#unit")
-            .when(capital & ~starts, "#name")
+            .when(_capital(raw, bare) & ~common, "#name")
         )
         return F.struct(F.coalesce(kind, bare).alias("word"), F.when(kind.isNotNull(), bare).alias("value"))
 
@@ -80,12 +117,12 @@ def _maybe_broadcast(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _windows(near: DataFrame, size: int, *keep: str) -> DataFrame:
+def _windows(near: DataFrame, size: int, openers: list[str], *keep: str) -> DataFrame:
     """Every full window of ``near(words, skip, first)`` with its hash, start and placeholder values.
 
     ``skip`` leading words only give context; ``first`` is the place of the word after them.
     """
-    own = near.withColumn("template", _once(template(F.col("words"))))
+    own = near.withColumn("template", _once(template(F.col("words"), openers)))
     starts = F.expr(f"sequence(0, size(words) - skip - {size})")
     own = own.where(F.size("words") - F.col("skip") >= size).withColumn("at", F.explode(starts))
     own = own.withColumn("window", F.slice("template", F.col("skip") + F.col("at") + 1, size))
@@ -107,7 +144,7 @@ def _weight(word: Column) -> Column:
     return F.when(word["value"].isNull() & (word["word"] != ""), 1).otherwise(0)
 
 
-def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> DataFrame:
+def benchmark_windows(benchmark: DataFrame, size: int, min_share: float, openers: list[str]) -> DataFrame:
     """All windows of ``benchmark(item_id, text)``: start, hash, values, anchor word and windows of the item.
 
     ``plain`` lists the places of the window's plain words in the item.
@@ -125,7 +162,7 @@ def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> Data
     def longest(values: Column) -> Column:
         return F.array_max(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("word"))))
 
-    found = _windows(words, size, "item_id", "item_key")
+    found = _windows(words, size, openers, "item_id", "item_key")
     plain, values = longest(_plain(F.col("window"))["word"]), longest(F.col("window.value"))
     found = found.withColumns({"anchor": F.coalesce(plain["word"], values["word"]), "n": F.coalesce(plain["n"], F.lit(0))})
     found = found.where("anchor <> ''")
@@ -138,7 +175,7 @@ def benchmark_windows(benchmark: DataFrame, size: int, min_share: float) -> Data
     return found.withColumn("probed", F.col("rank") <= F.col("windows") - needed + 1).drop("n", "rank")
 
 
-def _candidates(words: DataFrame, items: DataFrame, size: int) -> DataFrame:
+def _candidates(words: DataFrame, items: DataFrame, size: int, openers: list[str]) -> DataFrame:
     """Pairs ``(doc_key, item_key)`` of documents and items that share a probed window."""
     probed = items.where("probed")
     anchors = _maybe_broadcast(probed.select(F.xxhash64("anchor").alias("probe")).distinct())
@@ -152,11 +189,11 @@ def _candidates(words: DataFrame, items: DataFrame, size: int) -> DataFrame:
         F.when(F.col("place") >= size, 1).otherwise(0).alias("skip"),
         F.greatest(F.col("place") - size + 1, F.lit(0)).alias("first"),
     )
-    found = _windows(near, size, "doc_key").select("doc_key", "hash")
+    found = _windows(near, size, openers, "doc_key").select("doc_key", "hash")
     return found.join(_maybe_broadcast(probed.select("hash", "item_key")), "hash").select("doc_key", "item_key").distinct()
 
 
-def _all_windows(words: DataFrame, size: int) -> DataFrame:
+def _all_windows(words: DataFrame, size: int, openers: list[str]) -> DataFrame:
     """Every window of whole documents, built a stretch at a time."""
 
     def stretch(at: Column) -> Column:
@@ -166,7 +203,7 @@ def _all_windows(words: DataFrame, size: int) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRETCH))
     parts = words.select("doc_id", "doc_key", F.explode(F.transform(starts, stretch)).alias("part"))
-    return _windows(parts.select("doc_id", "doc_key", "part.*"), size, "doc_id", "doc_key")
+    return _windows(parts.select("doc_id", "doc_key", "part.*"), size, openers, "doc_id", "doc_key")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -186,12 +223,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     than ``size`` words cannot be told from chance and are never found. Rows
     that repeat a document or an item give one row.
     """
-    items = stored(benchmark_windows(benchmark.select("item_id", "text"), size, min_share))
+    openers = sentence_openers(benchmark)
+    items = stored(benchmark_windows(benchmark.select("item_id", "text"), size, min_share, openers))
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    candidates = stored(_candidates(keyed.select("doc_key", _words("text").alias("words")), items, size))
+    candidates = stored(_candidates(keyed.select("doc_key", _words("text").alias("words")), items, size, openers))
 
     suspects = keyed.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi")
-    found = _all_windows(suspects.select("doc_id", "doc_key", _words("text").alias("words")), size)
+    found = _all_windows(suspects.select("doc_id", "doc_key", _words("text").alias("words")), size, openers)
     found = found.withColumnsRenamed({"window": "own", "start": "place"})
     values = F.filter(
         F.zip_with("window", "own", lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("doc"))),

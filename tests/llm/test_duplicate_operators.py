@@ -197,3 +197,12 @@ def test_statements_are_no_copies_of_short_questions(spark):
         f"Quiz: {items[1]} Jupiter.",
     ]
     assert contaminated(spark, items, texts) == {(3, 0): False, (4, 1): False}
+
+
+def test_names_at_the_start_of_sentences_may_differ(spark):
+    # Question made up for the test.
+    item = (
+        "Samantha buys 12 apples. Samantha eats 3 apples. Samantha gives Tom 4 apples. "
+        "How many apples does Samantha have now?"
+    )
+    assert contaminated(spark, [item], [item.replace("Samantha", "Peter"), item]) == {(0, 0): True, (1, 0): False}
