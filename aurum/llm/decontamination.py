@@ -38,8 +38,12 @@ NO_NAMES = (
     "during each either every few first finally here last later many more most much neither next no not now one only other "
     "some such suppose there therefore three through thus too two very yes yet"
 ).split()
-PUNCTUATION = ".,;:!?\"'()[]{}|*_`$"
+PUNCTUATION = ".,;:!?\"'()[]{}|*_`$。、,;:!?()「」『』《》"
+# Scripts written without spaces, whose characters are taken as words: those of syllables or whole words, and of letters.
+SYLLABLES = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+LETTERS = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 BROADCAST_ROWS = 500_000  # benchmark words or windows that may be sent to every task
+WORD = 4  # weight of a word; a character of a script without spaces weighs less
 PART_WORDS = 10  # plain words that must agree where only part of an item is found
 RENAMED_WORDS = 6  # plain words that must agree where a whole item is found with other values
 STRETCH = 64  # places of a candidate document whose windows are built together
@@ -57,7 +61,7 @@ def _capital(raw: Column, bare: Column) -> Column:
 
 def _ends(word: Column) -> Column:
     """Whether a sentence ends with the word."""
-    return F.right(word, F.lit(1)).isin(".", "!", "?", ":")
+    return F.right(word, F.lit(1)).isin(*".!?:。!?:")
 
 
 def sentence_openers(benchmark: DataFrame) -> list[str]:
@@ -110,25 +114,41 @@ def _once(value: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return _once(F.split(text, r"\s+"))
+    """Words between white space, and single characters of scripts without spaces."""
+    single = f"[{SYLLABLES}{LETTERS}]"
+    apart = rf"\s+|(?<=\S)(?={single})|(?<={single})(?=[\p{{L}}\p{{N}}])"
+    return _once(F.when(text.rlike(single), F.split(text, apart)).otherwise(F.split(text, r"\s+")))
 
 
 def _maybe_broadcast(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _windows(near: DataFrame, size: int, openers: list[str], *keep: str) -> DataFrame:
+def _windows(near: DataFrame, sizes: list[int | Column], size: int, openers: list[str], *keep: str) -> DataFrame:
     """Every full window of ``near(words, skip, first)`` with its hash, start and placeholder values.
 
     ``skip`` leading words only give context; ``first`` is the place of the word after them.
+    Windows have the lengths in ``sizes``. Those shorter than ``size`` have no placeholders.
     """
+    length = F.size("words") - F.col("skip")
+
+    def starts(n: int | Column) -> Column:
+        n = F.lit(n) if isinstance(n, int) else n
+        every = F.sequence(F.lit(0), F.greatest(length - n, F.lit(0)))
+        return F.when(length >= n, F.transform(every, lambda at: F.struct(at.alias("at"), n.alias("n"))))
+
     own = near.withColumn("template", _once(template(F.col("words"), openers)))
-    starts = F.expr(f"sequence(0, size(words) - skip - {size})")
-    own = own.where(F.size("words") - F.col("skip") >= size).withColumn("at", F.explode(starts))
-    own = own.withColumn("window", F.slice("template", F.col("skip") + F.col("at") + 1, size))
+    for_each = F.flatten(F.array_compact(F.array(*map(starts, sizes))))
+    own = own.withColumn("part", F.explode(for_each))
+    window = F.slice("template", F.col("skip") + F.col("part.at") + 1, F.col("part.n"))
+    if any(isinstance(n, Column) or n < size for n in sizes):
+        none = F.lit(None).cast("string").alias("value")
+        exact = F.transform(window, lambda w: F.struct(F.coalesce(w["value"], w["word"]).alias("word"), none))
+        window = F.when(F.col("part.n") < size, exact).otherwise(window)
+    own = own.withColumn("window", window)
     return own.select(
         *keep,
-        (F.col("first") + F.col("at")).alias("start"),
+        (F.col("first") + F.col("part.at")).alias("start"),
         F.xxhash64("window.word").alias("hash"),
         F.col("window"),
     )
@@ -141,13 +161,19 @@ def _plain(window: Column) -> Column:
 
 def _weight(word: Column) -> Column:
     """What a template word counts when plain words are counted."""
-    return F.when(word["value"].isNull() & (word["word"] != ""), 1).otherwise(0)
+    return (
+        F.when(word["value"].isNotNull() | (word["word"] == ""), 0)
+        .when(word["word"].rlike(f"^[{SYLLABLES}]"), WORD // 2)
+        .when(word["word"].rlike(f"^[{LETTERS}]"), WORD // 4)
+        .otherwise(WORD)
+    )
 
 
 def benchmark_windows(benchmark: DataFrame, size: int, min_share: float, openers: list[str]) -> DataFrame:
     """All windows of ``benchmark(item_id, text)``: start, hash, values, anchor word and windows of the item.
 
-    ``plain`` lists the places of the window's plain words in the item.
+    ``plain`` lists the places of the window's plain words in the item. An item
+    of fewer than ``size`` words is one window, with its values as plain words.
 
     ``probed`` marks the windows of which every copy with ``min_share`` of the
     windows holds one. They are those with the longest anchors, because short
@@ -162,7 +188,7 @@ def benchmark_windows(benchmark: DataFrame, size: int, min_share: float, openers
     def longest(values: Column) -> Column:
         return F.array_max(F.transform(values, lambda v: F.struct(F.length(v).alias("n"), v.alias("word"))))
 
-    found = _windows(words, size, openers, "item_id", "item_key")
+    found = _windows(words, [F.least(F.size("words"), F.lit(size))], size, openers, "item_id", "item_key")
     plain, values = longest(_plain(F.col("window"))["word"]), longest(F.col("window.value"))
     found = found.withColumns({"anchor": F.coalesce(plain["word"], values["word"]), "n": F.coalesce(plain["n"], F.lit(0))})
     found = found.where("anchor <> ''")
@@ -175,7 +201,7 @@ def benchmark_windows(benchmark: DataFrame, size: int, min_share: float, openers
     return found.withColumn("probed", F.col("rank") <= F.col("windows") - needed + 1).drop("n", "rank")
 
 
-def _candidates(words: DataFrame, items: DataFrame, size: int, openers: list[str]) -> DataFrame:
+def _candidates(words: DataFrame, items: DataFrame, sizes: list[int], size: int, openers: list[str]) -> DataFrame:
     """Pairs ``(doc_key, item_key)`` of documents and items that share a probed window."""
     probed = items.where("probed")
     anchors = _maybe_broadcast(probed.select(F.xxhash64("anchor").alias("probe")).distinct())
@@ -189,11 +215,11 @@ def _candidates(words: DataFrame, items: DataFrame, size: int, openers: list[str
         F.when(F.col("place") >= size, 1).otherwise(0).alias("skip"),
         F.greatest(F.col("place") - size + 1, F.lit(0)).alias("first"),
     )
-    found = _windows(near, size, openers, "doc_key").select("doc_key", "hash")
+    found = _windows(near, sizes, size, openers, "doc_key").select("doc_key", "hash")
     return found.join(_maybe_broadcast(probed.select("hash", "item_key")), "hash").select("doc_key", "item_key").distinct()
 
 
-def _all_windows(words: DataFrame, size: int, openers: list[str]) -> DataFrame:
+def _all_windows(words: DataFrame, sizes: list[int], size: int, openers: list[str]) -> DataFrame:
     """Every window of whole documents, built a stretch at a time."""
 
     def stretch(at: Column) -> Column:
@@ -203,7 +229,7 @@ def _all_windows(words: DataFrame, size: int, openers: list[str]) -> DataFrame:
 
     starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRETCH))
     parts = words.select("doc_id", "doc_key", F.explode(F.transform(starts, stretch)).alias("part"))
-    return _windows(parts.select("doc_id", "doc_key", "part.*"), size, openers, "doc_id", "doc_key")
+    return _windows(parts.select("doc_id", "doc_key", "part.*"), sizes, size, openers, "doc_id", "doc_key")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.5) -> DataFrame:
@@ -219,17 +245,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     words agree in one passage. Shorter matches must be whole items, with the
     same values if fewer than ``RENAMED_WORDS`` plain words agree.
 
-    Clean documents give no row. NULL texts hold nothing, and items of fewer
-    than ``size`` words cannot be told from chance and are never found. Rows
-    that repeat a document or an item give one row.
+    Clean documents give no row. NULL texts hold nothing. Items of fewer than
+    ``size`` words are found where all their words occur, numbers and names
+    included. Rows that repeat a document or an item give one row.
     """
     openers = sentence_openers(benchmark)
     items = stored(benchmark_windows(benchmark.select("item_id", "text"), size, min_share, openers))
+    short = items.select(F.size("window").alias("n")).where(F.col("n") < size).distinct().collect()
+    sizes = [size, *sorted(row.n for row in short)]
     keyed = docs.where("text is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
-    candidates = stored(_candidates(keyed.select("doc_key", _words("text").alias("words")), items, size, openers))
+    candidates = stored(_candidates(keyed.select("doc_key", _words(F.col("text")).alias("words")), items, sizes, size, openers))
 
     suspects = keyed.join(candidates.select("doc_key").distinct(), "doc_key", "left_semi")
-    found = _all_windows(suspects.select("doc_id", "doc_key", _words("text").alias("words")), size, openers)
+    found = _all_windows(suspects.select("doc_id", "doc_key", _words(F.col("text")).alias("words")), sizes, size, openers)
     found = found.withColumnsRenamed({"window": "own", "start": "place"})
     values = F.filter(
         F.zip_with("window", "own", lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("doc"))),
@@ -263,7 +291,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     # A few words put in or left out continue the copy on a line close by.
     close = F.filter("lines", lambda other: F.abs(other["line"] - F.col("best.line")) <= size)
     plain = F.aggregate(F.array_distinct(F.flatten(close["plain"])), F.lit(0), lambda n, word: n + word["weight"])
-    whole = (F.size("best.starts") == F.col("windows")) & ((plain >= RENAMED_WORDS) | ~reworded)
-    return pairs.where((F.col("share") >= min_share) & agree & ((plain >= PART_WORDS) | whole)).select(
+    whole = (F.size("best.starts") == F.col("windows")) & ((plain >= RENAMED_WORDS * WORD) | ~reworded)
+    return pairs.where((F.col("share") >= min_share) & agree & ((plain >= PART_WORDS * WORD) | whole)).select(
         "doc_id", "item_id", "share", F.col("best.first_word").cast("long").alias("first_word"), reworded.alias("reworded")
     )

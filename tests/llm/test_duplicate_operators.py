@@ -206,3 +206,17 @@ def test_names_at_the_start_of_sentences_may_differ(spark):
         "How many apples does Samantha have now?"
     )
     assert contaminated(spark, [item], [item.replace("Samantha", "Peter"), item]) == {(0, 0): True, (1, 0): False}
+
+
+def test_items_without_spaces_and_short_items_are_found(spark):
+    # Questions made up for the test.
+    items = ["小明有12个苹果,他吃了3个,还剩几个苹果?", "เมืองหลวงของประเทศไทยคืออะไร", "Who wrote Hamlet?", "太阳系中最大的行星是什么?"]
+    texts = [
+        f"问题:{items[0]}答案是9。",
+        items[0].replace("12", "15"),
+        f"คำถาม {items[1]} ตอบ",
+        "Tell me: who wrote Hamlet? Shakespeare.",
+        "Who wrote Macbeth?",
+        "太阳系中最大的行星是木星。",
+    ]
+    assert contaminated(spark, items, texts) == {(0, 0): False, (1, 0): True, (2, 1): False, (3, 2): False}
