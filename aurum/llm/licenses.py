@@ -28,46 +28,48 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# label | keyword | words of the licence's name | words of its short identifier
+# label | keywords, one of which starts a word in every match | words of the licence's name | words of its short identifier
 LICENCES = r"""
-mit | mit | (?:mit|expat)(?: x11)? licen[cs]e | mit
+mit | mit, expat | (?:mit|expat)(?: x11)? licen[cs]e | mit
 mit-0 | mit | mit no attribution(?: licen[cs]e)? | mit 0
-apache-2 | apache | apache(?: software)? licen[cs]e(?: version)? 2(?: 0)? | apache 2 0
-apache-1.1 | apache | apache(?: software)? licen[cs]e(?: version)? 1 1 | apache 1 1
-apache-1 | apache | apache(?: software)? licen[cs]e(?: version)? 1 0 | apache 1 0
-bsd-2-clause | bsd | (?:simplified|2 clause|two clause|freebsd) bsd licen[cs]e | bsd 2 clause
-bsd-3-clause | bsd | (?:new|revised|modified|3 clause|three clause) bsd licen[cs]e | bsd 3 clause
-bsd-4-clause | bsd | (?:original|old|4 clause|four clause) bsd licen[cs]e | bsd 4 clause
+apache-2 | apache | apache(?: software)? licen[cs]e(?: version| ?v)? ?2(?: 0)? | apache 2 0
+apache-1.1 | apache | apache(?: software)? licen[cs]e(?: version| ?v)? ?1 1 | apache 1 1
+apache-1 | apache | apache(?: software)? licen[cs]e(?: version| ?v)? ?1 0 | apache 1 0
+bsd-2-clause | bsd | (?:(?:simplified|2 clause|two clause|freebsd) bsd|bsd 2 clause simplified) licen[cs]e | bsd 2 clause
+bsd-3-clause | bsd | (?:(?:new|revised|modified|3 clause|three clause) bsd|bsd 3 clause new or revised) licen[cs]e | bsd 3 clause
+bsd-4-clause | bsd | (?:(?:original|old|4 clause|four clause) bsd|bsd 4 clause original or old) licen[cs]e | bsd 4 clause
 bsd | bsd | bsd(?: style)? licen[cs]e | bsd
-0bsd | bsd | (?:zero clause bsd|bsd zero clause|free public licen[cs]e 1 0 0)(?: licen[cs]e)? | 0bsd
+0bsd | bsd, free public | (?:zero clause bsd|bsd zero clause|free public licen[cs]e 1 0 0)(?: licen[cs]e)? | 0bsd
 isc | isc | isc licen[cs]e | isc
 zlib | zlib | zlib(?: libpng)? licen[cs]e | zlib
 libpng | libpng | libpng licen[cs]e(?: version 2)? | libpng(?: 2 0)?
-gpl-2 | gpl | (?:gnu )?gpl(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?(?: or later| only)? | gpl 2 0(?: only| or later)?
-gpl-3 | gpl | (?:gnu )?gpl(?: licen[cs]e)?(?: version| v)? ?3(?: 0)?(?: or later| only)? | gpl 3 0(?: only| or later)?
-gpl-2 | general public | gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? version 2(?: 0)? | gpl 2
-gpl-3 | general public | gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)? version 3(?: 0)? | gpl 3
+gpl-2 | gpl | (?:gnu )?gpl(?: licen[cs]e)?(?: version| ?v)? ?2(?: 0)?(?: or later| only)? | gpl 2 0(?: only| or later)?
+gpl-3 | gpl | (?:gnu )?gpl(?: licen[cs]e)?(?: version| ?v)? ?3(?: 0)?(?: or later| only)? | gpl 3 0(?: only| or later)?
+gpl-2 | general public | gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?2(?: 0)? | gpl 2
+gpl-3 | general public | gnu general public licen[cs]e(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?3(?: 0)? | gpl 3
+gpl-2 | general public | version 2(?: 0)? of the gnu general public licen[cs]e | gpl 2
+gpl-3 | general public | version 3(?: 0)? of the gnu general public licen[cs]e | gpl 3
 gpl | general public | gnu general public licen[cs]e | gpl
-lgpl-2.1 | lgpl | (?:gnu )?lgpl(?: version| v)? ?2 1(?: or later| only)? | lgpl 2 1(?: only| or later)?
-lgpl-3 | lgpl | (?:gnu )?lgpl(?: version| v)? ?3(?: 0)?(?: or later| only)? | lgpl 3 0(?: only| or later)?
-lgpl-2.1 | lesser general | gnu lesser general public licen[cs]e(?: either)? version 2 1 | lgpl 2 1
-lgpl-3 | lesser general | gnu lesser general public licen[cs]e(?: either)? version 3(?: 0)? | lgpl 3
+lgpl-2.1 | lgpl | (?:gnu )?lgpl(?: version| ?v)? ?2 1(?: or later| only)? | lgpl 2 1(?: only| or later)?
+lgpl-3 | lgpl | (?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?(?: or later| only)? | lgpl 3 0(?: only| or later)?
+lgpl-2.1 | lesser general | gnu lesser general public licen[cs]e(?: either)?(?: version| v)? ?2 1 | lgpl 2 1
+lgpl-3 | lesser general | gnu lesser general public licen[cs]e(?: either)?(?: version| v)? ?3(?: 0)? | lgpl 3
 lgpl | lesser general | gnu lesser general public licen[cs]e | lgpl
 lgpl-2 | library general | gnu library general public licen[cs]e(?: version 2(?: 0)?)? | lgpl 2 0
-agpl-3 | affero | gnu affero general public licen[cs]e(?:(?: either)? version 3(?: 0)?)? | agpl 3 0(?: only| or later)?
-agpl-3 | agpl | (?:gnu )?agpl(?: version| v)? ?3(?: 0)? | agpl 3
+agpl-3 | affero | gnu affero general public licen[cs]e(?:(?: either)?(?: version| v)? ?3(?: 0)?)? | agpl 3 0(?: only| or later)?
+agpl-3 | agpl | (?:gnu )?agpl(?: version| ?v)? ?3(?: 0)? | agpl 3
 gfdl | free documentation | gnu free documentation licen[cs]e(?: version 1 [123])? | gfdl(?: 1 [123])?
-mpl-2 | mozilla | mozilla public licen[cs]e(?: version| v)? 2(?: 0)? | mpl 2 0
-mpl-1.1 | mozilla | mozilla public licen[cs]e(?: version| v)? 1 1 | mpl 1 1
+mpl-2 | mozilla | mozilla public licen[cs]e(?: version| ?v)? ?2(?: 0)? | mpl 2 0
+mpl-1.1 | mozilla | mozilla public licen[cs]e(?: version| ?v)? ?1 1 | mpl 1 1
 mpl | mozilla | mozilla public licen[cs]e | mpl
-epl-2 | eclipse | eclipse public licen[cs]e(?: version| v)? 2(?: 0)? | epl 2 0
-epl-1 | eclipse | eclipse public licen[cs]e(?:(?: version| v)? 1(?: 0)?)? | epl 1 0
+epl-2 | eclipse | eclipse public licen[cs]e(?: version| ?v)? ?2(?: 0)? | epl 2 0
+epl-1 | eclipse | eclipse public licen[cs]e(?:(?: version| ?v)? ?1(?: 0)?)? | epl 1 0
 edl-1 | eclipse | eclipse distribution licen[cs]e(?: version 1 0)? | edl 1 0
 cddl-1 | common development | common development and distribution licen[cs]e(?: version 1 [01])? | cddl 1 [01]
 cpl-1 | common public | common public licen[cs]e(?: version 1 0)? | cpl 1 0
 eupl-1.2 | european union public | european union public licen[cs]e(?: version| v)?(?: 1 [12])? | eupl 1 [12]
-artistic-2 | artistic | artistic licen[cs]e(?: version)? 2(?: 0)? | artistic 2 0
-artistic-1 | artistic | artistic licen[cs]e(?:(?: version)? 1(?: 0)?)? | artistic 1 0
+artistic-2 | artistic | artistic licen[cs]e(?: version| ?v)? ?2(?: 0)? | artistic 2 0
+artistic-1 | artistic | artistic licen[cs]e(?:(?: version| ?v)? ?1(?: 0)?)? | artistic 1 0
 boost-1 | boost | boost software licen[cs]e(?: version 1(?: 0)?)? | bsl 1 0
 busl-1.1 | business source | business source licen[cs]e(?: version)?(?: 1 1)? | busl 1 1
 sspl-1 | server side public | server side public licen[cs]e(?: version)?(?: 1)? | sspl 1 0
@@ -75,7 +77,7 @@ elastic-2 | elastic | elastic licen[cs]e(?: version)?(?: 2 0)? | elastic 2 0
 wtfpl | wtfpl | wtfpl(?: version 2)? | wtfpl
 unlicense | unlicense | the unlicense | unlicense
 postgresql | postgresql | postgresql licen[cs]e | postgresql
-python-2 | python | python software foundation licen[cs]e(?: version 2)? | (?:psf|python) 2 0
+python-2 | python | python software foundation licen[cs]e(?: version 2)? | python 2 0
 php-3 | php | php licen[cs]e(?: version)?(?: 3 01?)? | php 3 01?
 ruby | ruby | ruby licen[cs]e | ruby
 openssl | openssl | openssl licen[cs]e | openssl
@@ -110,14 +112,29 @@ odbl-1 | open database | open database licen[cs]e(?: v1 0)? | odbl 1 0
 odc-by-1 | open data commons | open data commons attribution licen[cs]e | odc by 1 0
 pddl-1 | open data commons | open data commons public domain dedication(?: and)? licen[cs]e | pddl 1 0
 cdla-permissive-2 | community data | community data licen[cs]e agreement permissive(?: version)?(?: 2 0)? | cdla permissive 2 0
-openrail | openrail | (?:creativeml |bigscience )?open ?rail m? ?licen[cs]e | openrail
+openrail | openrail, open rail | (?:creativeml |bigscience )?open ?rail m? ?licen[cs]e | openrail
 all-rights-reserved | all rights | copyright [^ ]+(?: [^ ]+){0,8} all rights reserved | all rights reserved
 public-domain | public domain | (?:released|placed|dedicated) (?:in|into|to) the public domain | public domain
 proprietary | confidential | proprietary and confidential | proprietary
 """
 
-# How a licence is cited: pattern, keyword (None: the licence's own), priority and strength.
-# {name} and {id} are the columns above.
+# Addresses of licence texts: label | address
+ADDRESSES = """
+cc-by-nc-nd | creativecommons org licenses by nc nd
+cc-by-nc-sa | creativecommons org licenses by nc sa
+cc-by-nc | creativecommons org licenses by nc
+cc-by-nd | creativecommons org licenses by nd
+cc-by-sa | creativecommons org licenses by sa
+cc-by | creativecommons org licenses by
+cc0-1 | creativecommons org publicdomain zero
+apache-2 | apache org licenses license 2 0
+mpl-2 | mozilla org (?:en us )?mpl 2 0
+epl-2 | eclipse org legal epl (?:v20|2 0)
+boost-1 | boost org license 1 0
+"""
+
+# How a licence is cited: pattern, keyword (None: the licence's own; "id": its identifier's
+# first word), priority and strength. {name} and {id} are the columns above, {short} is the identifier as people write it.
 CITATIONS = (
     ("spdx license identifier {id}", "spdx license identifier", 4, 0.99),
     (
@@ -127,14 +144,16 @@ CITATIONS = (
         3,
         0.95,
     ),
-    ("(?:opensource org|spdx org|creativecommons org|gnu org) licen[cs]es {id}", "org licenses", 2, 0.9),
+    ("(?:opensource org|spdx org|gnu org) licenses? (?:old licenses )?{id}", "org license", 2, 0.9),
+    ("(?:licen[cs]ed|released|distributed|available) under (?:the )?{short}(?: licen[cs]e)?", "id", 2, 0.9),
+    ("(?:{short} licen[cs]e|licen[cs]e {short})", "id", 1, 0.7),
     ("{name}", None, 1, 0.7),
 )
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature: ``pattern`` runs on texts that hold ``keyword``."""
+    """One signature: ``pattern`` runs on texts in which a word starts with one of ``keyword``, parted by commas."""
 
     label: str
     keyword: str
@@ -143,14 +162,24 @@ class Rule:
     strength: float
 
 
+def _short(identifier: str) -> str:
+    """The identifier with its version also glued on, after a v, or without a final zero."""
+    versioned = re.sub(r"^([a-z]+) (?=[0-9])", r"\1(?: version| ?v)? ?", identifier)
+    return re.sub(r"(?<=[0-9]) 0(?=$|\(\?:)", "(?: 0)?", versioned)
+
+
 def signature_rules() -> list[Rule]:
     """All rules, highest priority first, then in the order of the licence table."""
     rows = [[cell.strip() for cell in line.split(" | ")] for line in LICENCES.strip().splitlines()]
-    return [
-        Rule(label, gate or keyword, form.format(name=name, id=short), priority, strength)
-        for form, gate, priority, strength in CITATIONS
-        for label, keyword, name, short in rows
-    ]
+    rules = []
+    for form, gate, priority, strength in CITATIONS:
+        for label, keywords, name, identifier in rows:
+            own = re.match("[a-z0-9]+", identifier).group() if gate == "id" else gate or keywords
+            pattern = form.format(name=f"(?:{name})", id=identifier, short=_short(identifier))
+            rules.append(Rule(label, own, pattern, priority, strength))
+    for label, address in (line.split(" | ") for line in ADDRESSES.strip().splitlines()):
+        rules.append(Rule(label, " ".join(address.split()[:2]), address, 2, 0.9))
+    return sorted(rules, key=lambda rule: -rule.priority)
 
 
 def normal_words(text: str | None) -> str:
@@ -174,9 +203,10 @@ class Scanner:
         self.gates = ahocorasick.Automaton()
         by_keyword: dict[str, list[int]] = {}
         for i, (rule, _) in enumerate(self.rules):
-            by_keyword.setdefault(rule.keyword, []).append(i)
+            for keyword in rule.keyword.split(", "):
+                by_keyword.setdefault(keyword, []).append(i)
         for keyword, members in by_keyword.items():
-            self.gates.add_word(f" {keyword} ", (keyword, members))
+            self.gates.add_word(f" {keyword}", (keyword, members))
         self.gates.make_automaton()
 
     def detections(self, words: str) -> list[tuple[int, int, Rule]]:

@@ -55,6 +55,30 @@ def test_contained_detections_of_lower_priority_are_suppressed():
     assert len(licenses.signature_rules()) > 300
 
 
+@pytest.mark.parametrize(
+    "label, forms",
+    {
+        "mit": ["MIT License", "License: MIT", "Expat license", "https://opensource.org/license/mit"],
+        "apache-2": ["Apache License 2.0", "Apache 2.0 license", "License: Apache-2.0", "http://www.apache.org/licenses/LICENSE-2.0"],
+        "bsd-2-clause": ['BSD 2-Clause "Simplified" License', "BSD 2-Clause License", "https://opensource.org/licenses/BSD-2-Clause"],
+        "bsd-3-clause": ['BSD 3-Clause "New" or "Revised" License', "BSD 3-Clause License", "https://opensource.org/licenses/BSD-3-Clause"],
+        "gpl-2": ["GNU General Public License v2.0", "GPLv2", "https://www.gnu.org/licenses/old-licenses/gpl-2.0.html"],
+        "gpl-3": ["GNU General Public License, version 3", "GPLv3", "GPL-3.0", "https://www.gnu.org/licenses/gpl-3.0.html"],
+        "lgpl-2.1": ["GNU Lesser General Public License v2.1", "LGPLv2.1", "https://opensource.org/licenses/LGPL-2.1"],
+        "lgpl-3": ["GNU Lesser General Public License v3.0", "LGPLv3", "https://www.gnu.org/licenses/lgpl-3.0.html"],
+        "agpl-3": ["GNU Affero General Public License v3.0", "AGPLv3", "https://www.gnu.org/licenses/agpl-3.0.html"],
+        "mpl-2": ["Mozilla Public License 2.0", "released under MPLv2", "https://www.mozilla.org/en-US/MPL/2.0/"],
+        "epl-2": ["Eclipse Public License v2.0", "EPL-2.0 license", "https://www.eclipse.org/legal/epl-2.0/"],
+        "cc-by": ["Creative Commons Attribution 4.0", "CC BY 4.0", "https://creativecommons.org/licenses/by/4.0/"],
+        "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0", "CC BY-SA 4.0", "https://creativecommons.org/licenses/by-sa/4.0"],
+        "cc0-1": ["CC0 1.0 Universal", "CC0", "https://creativecommons.org/publicdomain/zero/1.0/"],
+    }.items(),
+)
+def test_written_forms_of_common_licences(label, forms):
+    found = {form: licenses._standard_scanner().scan(f"Notice. {form}")["labels"] for form in forms}
+    assert found == dict.fromkeys(forms, label)
+
+
 def test_token_counts_equal_the_library_and_come_from_the_cache(spark, tmp_path, monkeypatch):
     path = jobs.tokenizer_file("piece_bpe_32k.model")
     import sentencepiece
