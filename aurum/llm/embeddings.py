@@ -121,13 +121,17 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, max_pivots: int
     ``vec_id`` reachable over such links. Equal vectors are compared once.
     Vectors that are NULL, empty or zero, or that hold NULL or non-finite
     components, link with nothing, and so do vectors of different lengths.
-    ``vec_id`` must be an integer without NULLs.
+    ``vec_id`` must be an integer. A row whose ``vec_id`` is NULL links like any
+    other; ``component_id`` is NULL if no row of the group has an id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").withColumn("usable", usable)
     distinct = stored(
-        rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        rows.where("usable")
+        .groupBy("embedding")
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
     size = distinct.count()
@@ -189,9 +193,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, max_pivots: int
     )
 
     roots = connected_components(compared.where("b is not null").select("a", "b"))
-    grouped = distinct.select("id", "copies", "embedding").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    grouped = distinct.join(roots.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "id"))
-    firsts = stored(grouped.groupBy("root").agg(F.min("id").alias("component_id")))
+    firsts = stored(grouped.groupBy("root").agg(F.min("first").alias("component_id")))
     counts = compared.where("b is null").select(F.col("a").alias("id"), "links")
     named = stored(grouped.join(firsts, "root").join(counts, "id").select("embedding", "copies", "links", "component_id"))
     linked = (

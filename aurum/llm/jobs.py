@@ -103,6 +103,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Links and group of every embedding by a cosine of at least 0.9."""
+    """Links and group of every embedding by a cosine of at least 0.9.
+
+    One id of each group is ``kept``. Rows without an id are kept where no row of their group has one.
+    """
     groups = embeddings.similar_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
-    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -38,19 +38,23 @@ def record_id(page_id: object) -> str:
 
 
 def warc_record(page_id: object, url: str | None, payload: bytes, original: object, date: str) -> bytes:
-    """One record; with ``original`` a revisit that leaves the payload out."""
+    """One record; with ``original`` a revisit that leaves the payload out.
+
+    A page without id has no ``X-Page-ID`` and is named after its address and payload.
+    """
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    address = " ".join((url or "").split()) or f"urn:page:{page_id}"
+    address = " ".join((url or "").split()) or (f"urn:sha1:{digest}" if page_id is None else f"urn:page:{page_id}")
     block = HTTP_HEAD + (payload if original is None else b"")
     head = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(f"{address} {digest}" if page_id is None else page_id),
         "WARC-Date": date,
         "WARC-Target-URI": address,
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "X-Page-ID": page_id,
         "X-Payload-Length": len(payload),
     }
+    if page_id is not None:
+        head["X-Page-ID"] = page_id
     if original is not None:
         head["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         head["WARC-Refers-To"] = record_id(original)
@@ -105,7 +109,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: dt.datetime = dt.da
 
     Of the pages with equal payloads, the one with the largest ``page_id`` is
     the response and the others revisit it. Rows that repeat the largest
-    ``page_id`` are responses too. NULL html counts as empty; a page without
+    ``page_id`` are responses too, and so are pages without id if no page with
+    their payload has one. NULL html counts as empty; a page without
     url gets an address made from its id.
     """
     html = F.coalesce("html", F.lit(""))
@@ -113,7 +118,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: dt.datetime = dt.da
     originals = stored(
         keyed.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    revisit = F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("original")
+    revisit = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("original")
     rows = keyed.join(originals, "digest", "left").select("page_id", "url", "html", revisit)
     date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -152,7 +157,7 @@ def read_archives(spark: SparkSession, path: str, id_type: str = "long") -> Data
                             raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
                     rows.append(
                         (
-                            fields["X-Page-ID"],
+                            fields.get("X-Page-ID"),
                             fields["WARC-Target-URI"],
                             size,
                             digest,

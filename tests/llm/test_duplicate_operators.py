@@ -220,3 +220,20 @@ def test_items_without_spaces_and_short_items_are_found(spark):
         "太阳系中最大的行星是木星。",
     ]
     assert contaminated(spark, items, texts) == {(0, 0): False, (1, 0): True, (2, 1): False, (3, 2): False}
+
+
+def test_vectors_without_id_link_like_others(spark):
+    rows = [(None, [1.0, 0.0]), (5, [1.0, 0.01]), (None, [0.0, 1.0]), (7, [-1.0, 0.0]), (None, None)]
+    found = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found) == [
+        (0, 0, 0), (0, 0, 0), (0, 1, 5), (5, 1, 5), (7, 0, 7)
+    ]
+
+
+def test_pages_without_id_are_archived(spark, tmp_path):
+    rows = [(None, "http://x/1", "<p>a</p>"), (2, "http://x/2", "<p>a</p>"), (None, None, "<p>b</p>")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = warc.read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, r.record_type) for r in found) == [
+        (0, 0, "response"), (0, 2, "revisit"), (2, 0, "response")
+    ]
