@@ -23,10 +23,21 @@ from aurum.llm import (
     simhash,
     token_counts,
     toxicity,
+    url_filter,
+    vector_codes,
     warc,
+    whitening,
 )
+from aurum.llm.shared import stored
 from aurum.session import prepare, run_folder
 
+PAGE_RULES = [  # host, start of the path, allowed
+    ("net", "/", False),
+    ("example.net", "/en/", True),
+    ("example.com", "/de/", False),
+    ("org", "/fr/", True),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{tables_dir}/{name}.parquet")
@@ -109,3 +120,30 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     groups = embeddings.similar_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-byte code of every embedding, with its error and that of all embeddings of its label."""
+    coded, codebooks = vector_codes.compress_vectors(
+        _table(spark, tables_dir, "embeddings"), keep=("vec_id", "label"), parts=16, entries=64, rounds=2
+    )
+    by_label = stored(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address, with the rule that decides it, or else the verdict of the character models."""
+    judged = url_filter.judge_urls(_table(spark, tables_dir, "pages"), PAGE_RULES)
+    verdict = F.when(F.col("allowed"), "allow").otherwise("block").alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict, "log_ratio")

@@ -37,6 +37,26 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finite_vector(name: str) -> Column:
+    """Whether a vector is neither NULL nor holds NULL or non-finite components."""
+    return F.coalesce(
+        F.forall(name, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)
+    )
+
+
+LARGEST = 1 << 24  # keeps squared distances of vectors with up to 8,000 components within 64 bits
+
+
+def scaled_vector(name: str, scale: int) -> Column:
+    """Integers floor(``scale`` * x) of a finite vector's components, within 2^24 either way."""
+    return F.transform(
+        name,
+        lambda x: F.greatest(
+            F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)
+        ).cast("int"),
+    )
+
+
 def _hashed(name: str) -> Column:
     return F.struct(F.xxhash64(name).alias("h"), F.col(name).alias("id"))
 
