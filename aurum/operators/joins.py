@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-SHARES = 16
+from aurum.session import stored
 
 
-def join_users(orders: DataFrame, users: DataFrame, how: str = "inner", shares: int = SHARES) -> DataFrame:
-    """Join ``orders`` to ``users`` (one row per ``user_id``), a user's orders spread over ``shares`` keys.
+def join_users(orders: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``orders`` to ``users`` (one row per ``user_id``), also where one user has a large part of the orders.
 
-    A market-making account holds a large part of all orders. A plain join on
-    ``user_id`` would send them to one task, and adaptive execution does not
-    split a join whose other side is an aggregate. Each order therefore takes a
-    share by the hash of its ``order_id``, and each user row is repeated for
-    every share. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The per-user table is written first. Both sides of the join are then plain
+    shuffles, so adaptive execution deals a hot user's orders to as many tasks as
+    their size asks for. A small per-user table is broadcast instead, by Spark's
+    own threshold. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    share = F.pmod(F.xxhash64("order_id"), F.lit(shares)).cast("int")
-    copies = users.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    return orders.withColumn("_share", share).join(copies, ["user_id", "_share"], how).drop("_share")
+    return orders.join(stored(users), "user_id", how)

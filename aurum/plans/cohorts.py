@@ -1,10 +1,9 @@
 """First-order cohorts: weekly and monthly retention, value curves and grids.
 
 A user's cohort is fixed by their earliest dated order.  The per-user first
-order is a partial aggregate (tiny even for a hot account), and the orders
-are then joined to it on ``user_id`` with the order table on the streamed
-side, so adaptive execution can split a hot user's partition.  Cohort sizes
-are one row per cohort label and are broadcast.
+order is a partial aggregate (tiny even for a hot account) that is stored
+before the orders are joined to it (see :func:`~aurum.operators.joins.join_users`).
+Cohort sizes are one row per cohort label and are broadcast.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -14,6 +15,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key even if the rows must then be shuffled once more for an aggregate.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -25,6 +28,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -38,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found
-    if sc.master.startswith("local"):
+    if _is_local(spark):
         folder = tempfile.mkdtemp(prefix="aurum-checkpoint-")
         sc.setCheckpointDir(folder)
         return folder
@@ -58,11 +65,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage, so a lost executor never repeats the work before it.
+    A join of two such tables is also a plain shuffle on both sides, which
+    adaptive execution can split when one key is frequent. The tables stay in
+    the checkpoint folder until its owner clears it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/aurum-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job that stores tables, under the session's warehouse.
 
-    The warehouse (``spark.sql.warehouse.dir``) is where the cluster keeps
-    its tables, so every executor can reach it.
+    The warehouse (``spark.sql.warehouse.dir``) is where the cluster keeps its
+    tables, so every executor can reach it. Its default is a folder of the
+    driver's machine, which only local mode can use.
     """
     root = spark.conf.get("spark.sql.warehouse.dir")
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    if root.removeprefix("file:").rstrip("/") == default and not _is_local(spark):
+        raise RuntimeError("spark.sql.warehouse.dir is not set; point it at a folder shared by the cluster")
     return f"{root.rstrip('/')}/aurum-runs/{name}-{uuid.uuid4().hex[:12]}"

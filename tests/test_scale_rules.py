@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from aurum import session
 from aurum.functions.cleaning import parse_timestamp
 from aurum.operators.dedup import ACCOUNT_COLUMNS
 from aurum.operators.joins import join_users
@@ -27,20 +28,40 @@ def order(order_id, at, amount="10", channel="web", price="1", grams="10"):
     return (order_id, 1, at, Decimal(amount), Decimal(price), Decimal(grams), Decimal("0.01"), channel, "f.csv")
 
 
-def test_orders_of_one_account_reach_several_tasks(spark):
-    orders = spark.range(8000).select(F.col("id").alias("order_id"), F.when(F.col("id") < 7000, 1).otherwise(F.col("id")).alias("user_id"))
-    users = orders.groupBy("user_id").agg(F.count("*").alias("n"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_orders_of_one_account_reach_more_tasks_as_they_grow(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40KB",
+    }
+    tasks = []
+    session.prepare(spark)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        joined = join_users(orders, users)
-        sizes = joined.where("user_id = 1").groupBy(F.spark_partition_id()).count().collect()
-        assert joined.where("user_id = 1 and n = 7000").count() == 7000 and joined.count() == 8000
-        assert join_users(orders, users.where("n > 1"), "left_anti").count() == 1000
+        for size in (40_000, 160_000):
+            hot = F.when(F.col("id") % 8 > 0, 1).otherwise(F.col("id") + 8)
+            orders = spark.range(0, size, 1, size // 5_000).select(
+                F.col("id").alias("order_id"), hot.alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("note")
+            )
+            users = orders.groupBy("user_id").agg(F.count("*").alias("n"))
+            joined = join_users(orders, users)
+            per_task = joined.where("n > 1").groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("note"))
+            sizes = [r["rows"] for r in per_task.collect()]
+            assert sum(sizes) == size * 7 // 8 and joined.count() == size
+            assert max(sizes) < sum(sizes) * 0.6
+            tasks.append(len(sizes))
+            # An aggregate per user follows in many plans, and must not keep the join from being split.
+            per_user = joined.groupBy("user_id", "n").agg(F.max("note"))
+            assert per_user.count() == size // 8 + 1
+            per_user.collect()
+            assert "skew=true" in per_user._jdf.queryExecution().executedPlan().toString()
+        assert join_users(orders, users.where("n > 1"), "left_anti").count() == size // 8
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(sizes) >= 4 and max(r["count"] for r in sizes) < 7000 * 0.6
+        for key in settings:
+            spark.conf.unset(key)
+    assert tasks[1] >= 2 * tasks[0] >= 4
 
 
 def test_long_fraction_keeps_its_zone(spark):
