@@ -111,6 +111,17 @@ def fee(amount: Column | str = "amount", rate: Column | str = "fee_rate") -> Col
     return col(amount) * col(rate)
 
 
+def price_times_grams(price: Column | str = "unit_price", grams: Column | str = "quantity") -> Column:
+    """Price per gram times grams, rounded once to 2 places; NULL beyond 32 digits before the point.
+
+    Factors below 10^13 and 10^12 are narrowed to types whose product is exact
+    in 38 digits. Larger ones lose digits only after the sixth decimal.
+    """
+    p, g = col(price), col(grams)
+    exactly = F.round(p.try_cast("decimal(19,6)") * g.try_cast("decimal(18,6)"), 2)
+    return F.coalesce(exactly.cast("decimal(38,6)"), F.round(F.try_multiply(p, g), 2).cast("decimal(38,6)"))
+
+
 # Frequency bands by order count, highest threshold first.
 FREQUENCY_BANDS = [(10, "Power Trader"), (4, "Regular Trader"), (2, "Occasional Trader")]
 ONE_TIME = "One-Time Buyer"

@@ -238,13 +238,13 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the order exports into a stored order table with a report beside it; return the table."""
+    """Load the order exports into a stored order table and return it."""
     report = ingest.load_orders(_lines(spark, folder, ORDER_EXPORTS), run_folder(spark, "orders"))
     return spark.read.parquet(report.table_path).select(*ingest.ORDER_COLUMNS)
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the user exports into a stored account table with a report beside it; return the table."""
+    """Load the user exports into a stored account table and return it."""
     report = ingest.load_users(_lines(spark, folder, USER_EXPORTS), run_folder(spark, "users"))
     return spark.read.parquet(report.table_path).select(*ingest.USER_COLUMNS)
 

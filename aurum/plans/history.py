@@ -10,6 +10,7 @@ therefore costs the size of the batch, not of the table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,33 +37,39 @@ def upsert_accounts(accounts: DataFrame) -> DataFrame:
     return current_accounts(accounts)
 
 
-def stored_accounts(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest version of the account dimension stored at ``path``, or None before the first."""
+# Log of an account dimension's finished versions and the folder that holds each.
+VERSION_SCHEMA = "version long, folder string"
+
+
+def stored_accounts(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
+    """The newest finished version of the account dimension at ``path`` and its number, or None before the first."""
     try:
-        versions = spark.read.parquet(path)
+        newest = spark.read.schema(VERSION_SCHEMA).parquet(f"{path.rstrip('/')}/versions").orderBy(F.desc("version")).first()
     except AnalysisException:
         return None
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest)
+    return (spark.read.parquet(f"{path.rstrip('/')}/{newest.folder}"), newest.version) if newest else None
 
 
 def merge_accounts(accounts: DataFrame, path: str) -> DataFrame:
     """Merge account rows into the account dimension stored at ``path`` and return it.
 
     Per user the row of the latest export wins, whether it is stored or new;
-    users that only one side holds are kept.  The result is written as a new
-    ``version`` partition and readers take the newest, so a failed run leaves
-    the old state.  Merging the same rows again changes nothing.  Earlier
-    versions stay until the table's owner removes them.
+    users that only one side holds are kept.  The result is written to a folder
+    of its own and entered in the log of versions when it is complete, so a run
+    that is stopped leaves the old state and the next one succeeds.  Merging the
+    same rows again changes nothing.  Earlier versions stay until the table's
+    owner removes them.
     """
     spark = accounts.sparkSession
     rows, version = accounts.select(*ACCOUNT_COLUMNS), 1
     before = stored_accounts(spark, path)
     if before is not None:
-        rows = before.select(*ACCOUNT_COLUMNS).unionByName(rows)
-        version = (before.agg(F.max("version")).first()[0] or 0) + 1
-    current_accounts(rows).write.parquet(f"{path.rstrip('/')}/version={version}")
-    return stored_accounts(spark, path).select(*ACCOUNT_COLUMNS)
+        rows, version = before[0].select(*ACCOUNT_COLUMNS).unionByName(rows), before[1] + 1
+    folder = f"data/{version}-{uuid.uuid4().hex[:12]}"
+    current_accounts(rows).write.parquet(f"{path.rstrip('/')}/{folder}")
+    log = spark.createDataFrame([(version, folder)], VERSION_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/versions")
+    return spark.read.parquet(f"{path.rstrip('/')}/{folder}").select(*ACCOUNT_COLUMNS)
 
 
 HISTORY_COLUMNS = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import elapsed_days, round_half_up
+from aurum.functions.columns import elapsed_days, price_times_grams, round_half_up
 from aurum.operators.dedup import ACCOUNT_COLUMNS, TRADE_VALUE_ORDER
 from aurum.operators.joins import join_users
 
@@ -100,12 +100,7 @@ def orphan_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def trade_value_mismatch(trades: DataFrame, tol: float = MISMATCH_TOLERANCE) -> DataFrame:
     """Orders whose value differs from price × grams by more than ``tol`` (relative)."""
-    # At most 12 decimals and 38 digits, so the product is exact before it is rounded.
-    price, grams = (F.col(c).cast("decimal(18,6)") for c in ("unit_price", "quantity"))
-    expected = F.round(price * grams, 2)
-    rows = trades.select(
-        "order_id", "source_file", "amount", expected.cast("decimal(38,6)").alias("expected_amount")
-    )
+    rows = trades.select("order_id", "source_file", "amount", price_times_grams().alias("expected_amount"))
     gap = F.abs(F.col("amount") - F.col("expected_amount"))
     scale = F.greatest(F.abs("amount"), F.abs("expected_amount"))
     bad = rows.where((scale > 0) & (gap > F.lit(tol).cast("decimal(10,4)") * scale))

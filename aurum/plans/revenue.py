@@ -140,25 +140,31 @@ def daily_gold_price(trades: DataFrame) -> DataFrame:
 
     Zero prices or grams are failed parses and are left out.  Open and close
     are ``min``/``max`` over (time, order id, price) structs, so they
-    aggregate partially like any other measure.
+    aggregate partially like any other measure.  The volume-weighted mean is
+    exact before it is rounded, except on days worth 10^18 or more, or with an
+    order of 10^12 grams or more.
     """
+    price, grams = F.col("unit_price").try_cast("decimal(19,6)"), F.col("quantity").try_cast("decimal(18,6)")
     rows = dated(trades).where((F.col("unit_price") > 0) & (F.col("quantity") > 0))
     daily = rows.groupBy(F.to_date("ordered_at").alias("day")).agg(
         F.min(F.struct("ordered_at", "order_id", "unit_price")).alias("_open"),
         F.max(F.struct("ordered_at", "order_id", "unit_price")).alias("_close"),
         F.max("unit_price").alias("high"),
         F.min("unit_price").alias("low"),
-        F.sum(F.col("unit_price").cast("decimal(14,6)") * F.col("quantity").cast("decimal(14,6)")).alias("_notional"),
+        F.when(F.bool_and((price * grams).isNotNull()), F.try_sum(price * grams)).alias("_notional"),
+        F.sum(F.col("unit_price").cast("double") * F.col("quantity").cast("double")).alias("_rough"),
         F.sum("quantity").alias("grams"),
         F.count(F.lit(1)).alias("orders"),
     )
+    exactly = F.try_divide(F.col("_notional").try_cast("decimal(30,12)"), F.col("grams").try_cast("decimal(24,6)"))
+    vwap = F.coalesce(round_half_up(exactly, 4), F.round(F.col("_rough") / F.col("grams").cast("double"), 4))
     return daily.select(
         "day",
         F.col("_open.unit_price").alias("open"),
         "high",
         "low",
         F.col("_close.unit_price").alias("close"),
-        round_half_up(safe_ratio("_notional", "grams", "decimal(30,12)", "decimal(24,6)"), 4).alias("vwap"),
+        vwap.alias("vwap"),
         F.col("grams").cast("decimal(38,6)").alias("grams"),
         "orders",
     ).orderBy("day")

@@ -11,7 +11,7 @@ from aurum import session
 from aurum.functions.cleaning import parse_timestamp
 from aurum.operators.dedup import ACCOUNT_COLUMNS
 from aurum.operators.joins import join_users
-from aurum.plans import history, models, pipeline, quality
+from aurum.plans import history, models, pipeline, quality, revenue
 
 TRADES = (
     "order_id long, user_id long, ordered_at timestamp_ntz, amount decimal(24,6), unit_price decimal(24,6), "
@@ -118,3 +118,19 @@ def test_account_merge_keeps_users_missing_from_the_new_export(spark, tmp_path):
     assert merge(account(2, 9, "b"), account(3, 1, "b")) == after
     assert merge(account(2, 9, "b"), account(3, 1, "b")) == after
     assert merge(account(1, 4, "0")) == after
+
+    # A merge that was stopped while it wrote leaves a folder that no later one may trip over or read.
+    (tmp_path / "accounts" / "data" / "5-stopped").mkdir()
+    assert merge(account(3, 2, "c")) == [(1, 5, "a"), (2, 9, "b"), (3, 2, "c")]
+
+
+def test_large_prices_and_quantities(spark):
+    day = dt.datetime(2025, 1, 1, 5)
+    rows = [order(1, day, price="120000000", grams="1"), order(2, day, price="60", grams=str(10**12))]
+    trades = spark.createDataFrame(rows, TRADES)
+    bar = revenue.daily_gold_price(trades).first()
+    assert bar.high == 120_000_000 and abs(bar.vwap - 60.0001) < 1e-9
+    found = {r.order_id: r.expected_amount for r in quality.trade_value_mismatch(trades).collect()}
+    assert found == {1: 120_000_000, 2: 60 * 10**12}
+    huge = spark.createDataFrame([order(1, day, price="9" * 18, grams="9" * 18)], TRADES)
+    assert revenue.daily_gold_price(huge).count() == 1 and quality.trade_value_mismatch(huge).count() == 0
