@@ -15,7 +15,6 @@ import argparse
 import inspect
 import os
 import sys
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     analyses = sub.add_parser("analyses", help="run the eight standard analyses")
     analyses.add_argument("--tables", required=True)
     analyses.add_argument("--out", required=True)
-    analyses.add_argument("--sql", nargs="*", default=[], help="files of further analyses over trades and accounts")
+    analyses.add_argument("--sql", nargs="*", default=[], help="files with one query each over trades and accounts; missing ones are skipped")
     load = sub.add_parser("load", help="load raw CSV export folders into typed tables")
     load.add_argument("--orders", required=True, help="folder of order CSV exports")
     load.add_argument("--users", required=True, help="folder of user CSV exports")
@@ -69,15 +68,18 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
         return 0
     if args.command == "analyses":
-        from aurum.plans import pipeline
+        from aurum.plans import pipeline, reports
         from aurum.sources.tables import ACCOUNTS, TRADES, table_path
 
-        extra_sql = tuple((Path(file).stem, Path(file).read_text(encoding="utf-8")) for file in args.sql)
-        status = pipeline.run_analyses(
-            spark, table_path(args.tables, TRADES), table_path(args.tables, ACCOUNTS), args.out, extra_sql=extra_sql
-        )
+        paths = {name: table_path(args.tables, name) for name in (TRADES, ACCOUNTS)}
+        status = pipeline.run_analyses(spark, paths[TRADES], paths[ACCOUNTS], args.out)
         status.show(truncate=False)
-        return 0 if status.where("status <> 'ok'").count() == 0 else 1
+        failed = status.where("status = 'failed'").count()
+        if args.sql:
+            reported = reports.run_sql_reports(spark, paths, args.sql, args.out)
+            reported.show(truncate=False)
+            failed += reported.where("status = 'failed'").count()
+        return 1 if failed else 0
     from aurum.sources import ingest
     from aurum.sources.exports import read_export_folder
 

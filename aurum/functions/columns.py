@@ -111,6 +111,15 @@ def fee(amount: Column | str = "amount", rate: Column | str = "fee_rate") -> Col
     return col(amount) * col(rate)
 
 
+def export_date(file_name: Column | str) -> Column:
+    """First valid ``yyyy-MM-dd`` in an export file's name, NULL if it has none."""
+    dates = F.transform(
+        F.regexp_extract_all(col(file_name), F.lit(r"(?=(\d{4}-\d{2}-\d{2}))"), F.lit(1)),
+        lambda text: F.try_to_date(text, "yyyy-MM-dd"),
+    )
+    return F.get(F.array_compact(dates), F.lit(0))
+
+
 def price_times_grams(price: Column | str = "unit_price", grams: Column | str = "quantity") -> Column:
     """Price per gram times grams, rounded once to 2 places; NULL beyond 32 digits before the point.
 

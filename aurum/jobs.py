@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aurum.plans import (
+    acquisition,
     activity,
     approximate,
     cohorts,
+    curation,
     funnel,
     history,
     models,
@@ -357,3 +359,22 @@ def verification_upgrades(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.export_lateness(_trades(spark, folder))
+
+
+def activation_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return acquisition.activation_curve(_accounts(spark, folder), _trades(spark, folder))
+
+
+def touchpoint_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return acquisition.touchpoint_attribution(_accounts(spark, folder), _trades(spark, folder))
+
+
+def monthly_close_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.monthly_close_restatements(_trades(spark, folder))
+
+
+def curated_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Store trusted and quarantined orders as two tables for this run; return both."""
+    return curation.store_curated_trades(
+        _trades(spark, folder), _accounts(spark, folder), run_folder(spark, "curated_trades")
+    )

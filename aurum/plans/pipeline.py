@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from aurum.plans import cohorts, funnel, revenue, segments
+from aurum.plans.reports import live_query
 from aurum.sources import ingest
 from aurum.sources.tables import replace_table, scan_table
 
@@ -93,7 +94,7 @@ def sql_analysis(spark: SparkSession, sql: str) -> Analysis:
     """
 
     def run(trades: DataFrame, accounts: DataFrame) -> DataFrame:
-        text = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        text = live_query(sql).replace("{", "{{").replace("}", "}}")
         tables = "trades AS (SELECT * FROM {trades}), accounts AS (SELECT * FROM {accounts})"
         return spark.sql(f"WITH {tables} SELECT * FROM (\n{text}\n)", trades=trades, accounts=accounts)
 
