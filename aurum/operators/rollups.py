@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions.columns import fee
+from aurum.functions.columns import elapsed_weeks, fee, month_label
+from aurum.operators.joins import join_users
 
 
 def dated(trades: DataFrame) -> DataFrame:
@@ -24,15 +25,50 @@ def known_users(df: DataFrame) -> DataFrame:
     return df.where(F.col("user_id").isNotNull())
 
 
+MEASURES = ("orders", "grams", "amount", "fees", "price_sum")
+
+
+def measured(orders: DataFrame) -> DataFrame:
+    """Orders with the additive columns of ``MEASURES`` and the time of the ``last_at`` order.
+
+    A row of the order table stands for one order. Rows of :func:`weekly_orders`
+    stand for several and have these columns already, so an analysis that sums
+    them gives the same result on either table.
+    """
+    if "orders" in orders.columns:
+        return orders
+    return orders.withColumns(
+        {
+            "orders": F.lit(1).cast("long"),
+            "grams": F.col("quantity"),
+            "fees": fee(),
+            "price_sum": F.col("unit_price"),
+            "last_at": F.col("ordered_at"),
+        }
+    )
+
+
 def order_measures() -> list[Column]:
-    """Additive per-(group, user) partial measures of orders."""
-    return [
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("quantity").alias("grams"),
-        F.sum("amount").alias("amount"),
-        F.sum(fee()).alias("fees"),
-        F.sum("unit_price").alias("price_sum"),
-    ]
+    """Sums of the columns of ``MEASURES``."""
+    return [F.sum(name).alias(name) for name in MEASURES]
+
+
+def weekly_orders(trades: DataFrame) -> DataFrame:
+    """Orders summed per user, order channel, month and week since the user's first order.
+
+    ``ordered_at`` is the first time in the row and ``last_at`` the last. Any
+    analysis by user, channel, month or cohort week can start from this table. An
+    account has at most a few rows a week in it, however much it trades.
+    """
+    weeks = F.when(F.col("user_id").isNotNull(), elapsed_weeks("first_at", "ordered_at"))
+    keys = ["user_id", "order_channel", month_label("ordered_at").alias("month"), weeks.alias("week")]
+    orders = measured(trades).select("user_id", "order_channel", "ordered_at", *MEASURES)
+    return (
+        join_users(orders, known_users(first_orders(trades)), "left")
+        .groupBy(*keys)
+        .agg(F.min("ordered_at").alias("ordered_at"), F.max("ordered_at").alias("last_at"), *order_measures())
+        .drop("month", "week")
+    )
 
 
 def group_with_users(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,16 +77,8 @@ def group_with_users(df: DataFrame, keys: list[str]) -> DataFrame:
     Returns the keys plus ``users`` (distinct non-NULL user ids), ``orders``,
     and exact decimal sums ``grams``, ``amount``, ``fees`` and ``price_sum``.
     """
-    per_user = df.groupBy(*keys, "user_id").agg(*order_measures())
-    return per_user.groupBy(*keys).agg(
-        F.count("user_id").alias("users"),
-        F.sum("orders").alias("orders"),
-        F.sum("grams").alias("grams"),
-        F.sum("amount").alias("amount"),
-        F.sum("fees").alias("fees"),
-        F.sum("price_sum").alias("price_sum"),
-    )
-
+    per_user = measured(df).groupBy(*keys, "user_id").agg(*order_measures())
+    return per_user.groupBy(*keys).agg(F.count("user_id").alias("users"), *order_measures())
 
 
 def first_orders(trades: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from aurum.functions.columns import (
     count_ratio,
     elapsed_weeks,
-    fee,
     label_or_unknown,
     mean_of,
     month_label,
@@ -25,7 +24,7 @@ from aurum.functions.columns import (
 )
 from aurum.operators.dedup import current_accounts
 from aurum.operators.joins import join_users
-from aurum.operators.rollups import dated, first_orders, group_with_users, known_users
+from aurum.operators.rollups import MEASURES, dated, first_orders, group_with_users, known_users, measured
 
 DEFAULT_SINCE = dt.datetime(2025, 1, 1)
 NO_ACCOUNT = "No account"
@@ -47,9 +46,7 @@ def cohort_members(trades: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> Dat
 
 def cohort_orders(trades: DataFrame, members: DataFrame) -> DataFrame:
     """Each dated order of a known cohort member, with its whole-week offset."""
-    orders = known_users(dated(trades)).select(
-        "user_id", "order_id", "ordered_at", "amount", "unit_price", "quantity", "fee_rate"
-    )
+    orders = measured(known_users(dated(trades))).select("user_id", "ordered_at", *MEASURES)
     return (
         join_users(orders, known_users(members))
         .where(F.col("ordered_at") >= F.col("first_at"))
@@ -195,7 +192,7 @@ def cohort_cumulative_revenue(trades: DataFrame, since: dt.datetime = DEFAULT_SI
     weekly = (
         cohort_orders(trades, members)
         .groupBy("cohort_week", "week_offset")
-        .agg(F.sum("amount").alias("amount"), F.sum(fee()).alias("fees"))
+        .agg(F.sum("amount").alias("amount"), F.sum("fees").alias("fees"))
     )
     span = weekly.groupBy("cohort_week").agg(F.max("week_offset").alias("last_offset"))
     grid = span.select(
@@ -244,7 +241,7 @@ def channel_cohort_retention(
     cells = (
         cohort_orders(trades, members)
         .groupBy("channel", "cohort_week", "week_offset", "user_id")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("orders").alias("orders"))
         .groupBy("channel", "cohort_week", "week_offset")
         .agg(F.count("user_id").alias("retained_users"), F.sum("orders").alias("total_orders"))
     )

@@ -8,6 +8,7 @@ result is computed once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -15,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from aurum.operators.rollups import weekly_orders
 from aurum.plans import cohorts, funnel, revenue, segments
 from aurum.plans.reports import live_query
 from aurum.sources import ingest
-from aurum.sources.tables import replace_table, scan_table
+from aurum.sources.tables import replace_table, scan_table, store_by_user
 
 STATUS_SCHEMA = T.StructType(
     [
@@ -86,6 +88,21 @@ def _run_steps(
         return [f.result() for f in futures]
 
 
+def _run_standard(
+    trades: DataFrame, accounts: DataFrame, out_dir: str, since: dt.datetime, as_of: dt.datetime
+) -> list[tuple[str, str, int | None, str | None]]:
+    """Run the eight analyses on one shared weekly summary of the orders, stored beside the results by user.
+
+    The orders themselves are read twice, to find each user's first one and to
+    sum them. If that fails, each analysis reads the orders and reports for itself.
+    """
+    try:
+        trades = store_by_user(weekly_orders(trades), os.path.join(out_dir, "weekly_orders"))
+    except Exception as exc:
+        logging.getLogger(__name__).warning("no weekly summary of the orders: %s", exc)
+    return _run_steps(trades, accounts, out_dir, standard_analyses(since, as_of))
+
+
 def sql_analysis(spark: SparkSession, sql: str) -> Analysis:
     """An analysis written in Spark SQL over the tables ``trades`` and ``accounts``.
 
@@ -118,10 +135,10 @@ def run_analyses(
     """
     trades = scan_table(spark, trades_path)
     accounts = scan_table(spark, accounts_path)
-    analyses = standard_analyses(since, as_of) + [
-        (name, sql_analysis(spark, sql)) for name, sql in extra_sql
-    ]
-    statuses = _run_steps(trades, accounts, out_dir, analyses)
+    statuses = _run_standard(trades, accounts, out_dir, since, as_of)
+    if extra_sql:
+        extra = [(name, sql_analysis(spark, sql)) for name, sql in extra_sql]
+        statuses += _run_steps(trades, accounts, out_dir, extra)
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
@@ -163,11 +180,10 @@ def nightly_refresh(
         except Exception as exc:  # report the failed load and skip the analyses
             loaded = False
             steps.append((step, "failed", None, f"{type(exc).__name__}: {exc}"))
-    analyses = standard_analyses(since, as_of)
     if loaded:
         trades = spark.read.parquet(paths["ingest_orders"])
         accounts = spark.read.parquet(paths["ingest_users"])
-        steps.extend(_run_steps(trades, accounts, os.path.join(out_dir, "results"), analyses))
+        steps.extend(_run_standard(trades, accounts, os.path.join(out_dir, "results"), since, as_of))
     else:
-        steps.extend((name, "skipped", None, None) for name, _ in analyses)
+        steps.extend((name, "skipped", None, None) for name, _ in standard_analyses(since, as_of))
     return spark.createDataFrame(steps, STEP_SCHEMA)

@@ -20,7 +20,7 @@ from aurum.functions.columns import (
     tier_label,
 )
 from aurum.operators.ranking import assign_tiles, global_rank, top_n_per_group
-from aurum.operators.rollups import dated, group_with_users, known_users
+from aurum.operators.rollups import dated, group_with_users, known_users, measured
 
 TILES = 5
 
@@ -61,10 +61,10 @@ def channel_revenue(trades: DataFrame) -> DataFrame:
 
 def lifetime_value(trades: DataFrame) -> DataFrame:
     """Per user over dated orders (NULL user ids form one user): rows, total and mean value."""
-    return dated(trades).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("orders"),
+    return measured(dated(trades)).groupBy("user_id").agg(
+        F.sum("orders").alias("orders"),
         F.sum("amount").alias("total"),
-        F.sum(fee()).alias("fees"),
+        F.sum("fees").alias("fees"),
     )
 
 

@@ -28,7 +28,7 @@ from aurum.functions.columns import (
 )
 from aurum.operators.dedup import current_accounts
 from aurum.operators.ranking import assign_tiles
-from aurum.operators.rollups import dated, known_users
+from aurum.operators.rollups import dated, known_users, measured
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 NO_ACCOUNT = "No account"
@@ -42,11 +42,11 @@ def rfm_features(trades: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataF
     ``recency`` r0(days from last order to ``as_of``); ``span`` r0(days from
     first to last order); plus the frequency and recency labels.
     """
-    per_user = dated(trades).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("frequency"),
+    per_user = measured(dated(trades)).groupBy("user_id").agg(
+        F.sum("orders").alias("frequency"),
         F.sum("amount").alias("total"),
         F.min("ordered_at").alias("first_at"),
-        F.max("ordered_at").alias("last_at"),
+        F.max("last_at").alias("last_at"),
     )
     return per_user.select(
         "user_id",
@@ -116,7 +116,7 @@ def _profile_sums(weight: F.Column) -> list[F.Column]:
 
 def _verification_view(accounts: DataFrame, trades: DataFrame, weighted: bool) -> DataFrame:
     order_rows = (
-        known_users(trades).groupBy("user_id").agg(F.count(F.lit(1)).alias("order_rows"))
+        measured(known_users(trades)).groupBy("user_id").agg(F.sum("orders").alias("order_rows"))
     )
     rows = (
         accounts.select("user_id", "kyc_level", "profile_orders", "deposits", "withdrawals")

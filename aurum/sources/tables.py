@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,27 @@ def scan_table(spark: SparkSession, path: str, require_rows: bool = True) -> Dat
     return df
 
 
+def store_by_user(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` bucketed by ``user_id``, and return it.
+
+    Aggregates per user and joins on the user read such a table without a shuffle
+    of it. All rows of a user are in one bucket, so it suits tables in which no
+    user has many. The buckets are known only through the catalog, where the table
+    gets a name made from its path; read by its path it is an ordinary table.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"aurum_by_user_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    (
+        df.repartition(buckets, "user_id")  # one file for each bucket
+        .write.mode("overwrite")
+        .bucketBy(buckets, "user_id")
+        .sortBy("user_id")
+        .saveAsTable(name, path=path)
+    )
+    return spark.table(name)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite the table at ``path`` with ``df`` and return the rows written.
 

@@ -7,7 +7,9 @@ import tempfile
 
 import pytest
 
+from aurum.operators.rollups import weekly_orders
 from aurum.plans import pipeline
+from aurum.sources.tables import store_by_user
 from tests.conftest import data_root
 
 
@@ -62,3 +64,39 @@ def test_sql_analysis_may_name_a_column_like_a_table(spark):
     rows = spark.range(3)
     found = sql_analysis(spark, "WITH t AS (SELECT * FROM trades) SELECT COUNT(*) AS trades FROM t; ")(rows, rows)
     assert found.columns == ["trades"] and found.first()[0] == 3
+
+
+def test_analyses_agree_on_orders_and_their_weekly_summary(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.01")
+    trades, accounts = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("trades", "accounts"))
+    weekly = store_by_user(weekly_orders(trades), str(tmp_path / "weekly"))
+    assert weekly.agg({"orders": "sum"}).first()[0] == trades.count()
+    for name, analysis in pipeline.standard_analyses():
+        found = analysis(weekly, accounts)
+        assert [tuple(r) for r in found.collect()] == [tuple(r) for r in analysis(trades, accounts).collect()], name
+        assert not any("trades.parquet" in path for path in found.inputFiles())
+
+
+def test_analyses_replace_those_of_an_earlier_session(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    paths = [os.path.join(folder, f"{n}.parquet") for n in ("trades", "accounts")]
+    for _ in range(2):
+        assert pipeline.run_analyses(spark, *paths, str(tmp_path)).where("status = 'ok'").count() == 8
+        for table in spark.catalog.listTables():
+            if table.name.startswith("aurum_by_user"):
+                spark.sql(f"DROP TABLE {table.name}")
+
+
+def test_tables_stored_by_user_need_no_shuffle(spark, tmp_path):
+    orders = spark.range(5000).selectExpr("id % 700 AS user_id", "id AS amount")
+    stored = store_by_user(orders, str(tmp_path / "orders"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        per_user = stored.groupBy("user_id").sum("amount")
+        assert "Exchange" not in per_user._jdf.queryExecution().executedPlan().toString()
+        joined = stored.join(spark.range(700).withColumnRenamed("id", "user_id"), "user_id")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1  # only the other side
+        assert joined.count() == 5000 and per_user.count() == 700
+        assert store_by_user(orders.limit(70), str(tmp_path / "orders")).count() == 70
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
