@@ -126,26 +126,42 @@ def _table(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v) for v in columns.values()], names=list(columns))
 
 
+_ANCHOR_TYPE = "gram long, around long, doc_key long, places array<long>"
+
+
 def _anchor_rows(keyed: DataFrame, length: int, only_grams: bool) -> DataFrame:
+    """Anchors of all texts. Equal surroundings within one text are one row with all their places."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             keys = batch.column("doc_key").to_numpy()
-            for pieces in pieces_of([t.encode() for t in batch.column("text").to_pylist()], length):
+            for pieces in pieces_of([unpack(t) for t in batch.column("packed").to_pylist()], length):
                 found = pieces.anchors(length)
                 if only_grams:
-                    yield _table({"gram": found["gram"]})
-                else:
-                    found["doc_key"] = keys[found.pop("row")]
-                    found["place"] = found.pop("start") << 16 | found.pop("lead") << 8 | found.pop("count")
-                    yield _table(found)
+                    yield _table(dict(zip(("gram", "times"), np.unique(found["gram"], return_counts=True))))
+                    continue
+                row, gram, around = found["row"], found["gram"], found["around"]
+                place = found["start"] << 16 | found["lead"] << 8 | found["count"]
+                order = np.lexsort((place, around, gram, row))
+                row, gram, around = row[order], gram[order], around[order]
+                first = np.flatnonzero(_changes(row) | _changes(gram) | _changes(around))
+                ends = pa.array(np.append(first, len(order)), pa.int32())
+                places = pa.ListArray.from_arrays(ends, pa.array(place[order]))
+                yield _table({"gram": gram[first], "around": around[first], "doc_key": keys[row[first]], "places": places})
+
+    return keyed.mapInArrow(find, "gram long, times long" if only_grams else _ANCHOR_TYPE)
 
-    return keyed.mapInArrow(find, "gram long" if only_grams else "gram long, around long, doc_key long, place long")
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first one does."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
-def _packed(keyed: DataFrame) -> DataFrame:
-    """Texts compressed for the shuffle: ``(doc_key, packed)`` and the other columns."""
-    others = [c for c in keyed.columns if c != "text"]
-    kinds = dict(keyed.dtypes)
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` compressed as ``packed``."""
+    others = [c for c in docs.columns if c != "text"]
+    kinds = dict(docs.dtypes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=1).compress
@@ -153,7 +169,7 @@ def _packed(keyed: DataFrame) -> DataFrame:
             texts = pa.array([press(t.encode()) for t in batch.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), texts], names=[*others, "packed"])
 
-    return keyed.mapInArrow(pack, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "packed binary"]))
+    return docs.mapInArrow(pack, ", ".join([*(f"`{c}` {kinds[c]}" for c in others), "packed binary"]))
 
 
 def _windows(batch: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -193,8 +209,11 @@ def _edge_spans(edges: DataFrame, length: int) -> DataFrame:
 
         def repeated(table: pa.Table) -> pa.RecordBatch:
             buckets, rows, starts = _windows(table, length)
-            _, inverse, size = np.unique(buckets, return_inverse=True, return_counts=True)
-            again = size[inverse] > 1
+            grams = table.column("gram").to_numpy()[rows]
+            order = np.lexsort((buckets, grams))
+            new = _changes(grams[order]) | _changes(buckets[order])
+            again = np.zeros(len(order), dtype=bool)
+            again[order] = ~(new & np.append(new[1:], True)[: len(new)])  # not alone in its bucket
             return _runs(rows[again], starts[again], table.column("doc_key").to_numpy(), length)
 
         for batch in batches:
@@ -233,22 +252,24 @@ def _edge_spans(edges: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
-    """Spans covered by repeated strings: ``keyed(doc_key, text)`` to ``(doc_key, start, stop)``.
+    """Spans covered by repeated strings: stored ``keyed(doc_key, n_bytes, packed)`` to ``(doc_key, start, stop)``.
 
     Offsets count UTF-8 bytes. Spans may overlap. ``length`` is 128 to 256.
     """
     if not 2 * GRAM <= length <= 4 * GRAM:
         raise ValueError("length must be from 128 to 256 bytes")
-    keyed = keyed.select("doc_key", "text").where(F.octet_length("text") >= length)
-    shared = stored(_anchor_rows(keyed, length, True).groupBy("gram").count().where("count > 1").select("gram"))
+    keyed = keyed.select("doc_key", "packed", "n_bytes").where(F.col("n_bytes") >= length)
+    grams = _anchor_rows(keyed, length, True).groupBy("gram").agg(F.sum("times").alias("times"))
+    shared = stored(grams.where("times > 1").select("gram"))
     anchors = stored(_anchor_rows(keyed, length, False).join(shared, "gram", "left_semi"))
     surroundings = stored(
         anchors.groupBy("gram", "around").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_key", "place")).alias("first")
+            F.sum(F.size("places")).alias("copies"), F.min(F.struct("doc_key", F.get("places", F.lit(0)).alias("place"))).alias("first")
         )
     )
-    start, count = F.expr("place >> 16"), F.expr("place & 255")
     whole = anchors.join(surroundings.where("copies > 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    whole = whole.select("doc_key", F.explode("places").alias("place"))
+    start, count = F.expr("place >> 16"), F.expr("place & 255")
     whole = whole.select("doc_key", start.alias("start"), (start + count + (length - 1)).alias("stop"))
 
     # Grams with a surrounding of their own: it, and one of each other kind, are compared string by string.
@@ -274,7 +295,7 @@ def repeated_spans(keyed: DataFrame, length: int = 200) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield _table({name: pa.array(v, kind) for (name, v), kind in zip(columns.items(), kinds)})
 
-    edges = _packed(keyed).join(asked, "doc_key").select("doc_key", "packed", "asked")
+    edges = keyed.join(asked, "doc_key").select("doc_key", "packed", "asked")
     edges = stored(edges.mapInArrow(extract, "gram long, doc_key long, place long, bytes binary"))
     return whole.union(_edge_spans(edges, length))
 
@@ -300,13 +321,12 @@ def cut_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] = (),
     text and may overlap itself. Strings never cross texts. A NULL text counts
     as empty. A character that is cut in two is left out of ``kept``.
 
-    Rows are told apart by a 64-bit hash of ``doc_id`` and text. Equal rows
-    therefore share their spans, which are the same for both.
+    Rows are numbered first, so equal rows are as independent as any others.
     """
     kinds = dict(docs.dtypes)
-    keyed = texts(
-        docs, F.xxhash64("doc_id", "text").alias("doc_key"), "doc_id", *carry, F.coalesce("text", F.lit("")).alias("text")
-    )
+    whole = F.coalesce("text", F.lit(""))
+    rows = texts(docs, "doc_id", *carry, whole.alias("text"), F.octet_length(whole).cast("long").alias("n_bytes"))
+    keyed = stored(_packed(rows).withColumn("doc_key", F.monotonically_increasing_id()))
     spans = repeated_spans(keyed, length).groupBy("doc_key")
     spans = stored(spans.agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))
 
@@ -327,7 +347,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] = (),
             yield pa.RecordBatch.from_arrays([*own, *found], names=names)
 
     own = ", ".join(f"`{c}` {kinds[c]}" for c in ("doc_id", *carry))
-    joined = _packed(keyed).join(spans, "doc_key", "left").select("doc_id", *carry, "packed", "cuts")
+    joined = keyed.join(spans, "doc_key", "left").select("doc_id", *carry, "packed", "cuts")
     result = joined.mapInArrow(
         cut, f"{own}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )

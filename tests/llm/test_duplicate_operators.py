@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from aurum.llm import decontamination, embeddings, repeats, shared, simhash, warc
 
@@ -43,7 +44,7 @@ def test_components_of_chains_stars_and_cycles(spark):
 
 def test_repeated_strings_match_brute_force(spark, monkeypatch):
     rng = random.Random(3)
-    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     shared_parts = [noise(350), noise(199), noise(205), "x" * 450]
     rows = [
         (i, noise(rng.randint(0, 300)) + rng.choice(shared_parts)[rng.choice([0, 0, 3, 20]) :] + noise(rng.randint(0, 200)), "q")
@@ -72,6 +73,35 @@ def test_repeated_strings_match_brute_force(spark, monkeypatch):
     assert repeats.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_in_very_long_texts(spark):
+    """Passages of a text over 300 KB that lie where it is handled in pieces, next to brute force over all its strings."""
+    rng = np.random.default_rng(8)
+    noise = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    passages = [noise(n) for n in (200, 260, 900, 199)]
+    step = repeats.BUFFER // 2 - 200
+    long = bytearray(noise(330_000))
+    for at, passage in ((step - 100, passages[0]), (2 * step - 250, passages[1]), (20_000, passages[2]), (250_000, passages[2]), (99, passages[3])):
+        long[at : at + len(passage)] = passage
+    data = [bytes(long), passages[0] + noise(40), noise(10) + passages[1], passages[3] + b"!"]
+    seen = collections.Counter(hashlib.md5(b[p : p + 200]).digest() for b in data for p in range(len(b) - 199))
+    expected = {}
+    for i, b in enumerate(data):
+        cut = np.zeros(len(b), dtype=bool)
+        for p in range(len(b) - 199):
+            if seen[hashlib.md5(b[p : p + 200]).digest()] > 1:
+                cut[p : p + 200] = True
+        expected[i] = int(cut.sum())
+    docs = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(data)], "doc_id long, text string")
+    assert expected[0] >= 200 + 260 + 1800 and expected[3] == 0
+    assert {r.doc_id: r.n_removed for r in repeats.cut_repeats(docs).collect()} == expected
+
+
+def test_many_equal_rows_are_cut_whole(spark):
+    text = "".join(random.Random(6).choices("abcdefgh ", k=1_500))
+    docs = spark.range(5_000).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    assert repeats.cut_repeats(docs).where("n_removed = 1500 and n_spans = 1").count() == 5_000
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
