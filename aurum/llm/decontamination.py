@@ -3,8 +3,9 @@
 Texts become templates: numbers, names and units of measure are replaced by
 typed placeholders. Windows of template words are hash-joined between the
 benchmark and the documents. Where enough of an item's windows occur in a
-document, the placeholders are compared: one value in the item must stand for
-one value in the document throughout.
+document, the placeholders are compared: one name or unit in the item must stand
+for one in the document throughout. Numbers are filled in place by place, since
+two that are equal in the item may differ in the copy.
 
 Building every window of every document would cost far more than reading it.
 Each benchmark window therefore names its longest plain word, its anchor. A
@@ -260,7 +261,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
     found = _all_windows(suspects.select("doc_id", "doc_key", _words(F.col("text")).alias("words")), sizes, size, openers)
     found = found.withColumnsRenamed({"window": "own", "start": "place"})
     values = F.filter(
-        F.zip_with("window", "own", lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("doc"))),
+        F.zip_with(
+            "window",
+            "own",
+            lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("doc"), (a["word"] != "#number").alias("bound")),
+        ),
         lambda pair: pair["item"].isNotNull(),
     )
     hits = found.join(_maybe_broadcast(items.drop("anchor", "probed")), "hash")
@@ -286,7 +291,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 5, min
         F.collect_list(F.struct("line", "plain")).alias("lines"),
         F.first("windows").alias("windows"),
     )
-    agree = F.size("best.values") == F.size(F.array_distinct("best.values.item"))
+    bound = F.filter("best.values", lambda pair: pair["bound"])
+    agree = F.size(bound) == F.size(F.array_distinct(bound["item"]))
     reworded = F.exists("best.values", lambda pair: pair["item"] != pair["doc"])
     # A few words put in or left out continue the copy on a line close by.
     close = F.filter("lines", lambda other: F.abs(other["line"] - F.col("best.line")) <= size)

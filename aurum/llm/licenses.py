@@ -2,8 +2,8 @@
 
 A rule is a regular expression over the text's words, gated by a keyword: it
 runs only on texts that hold the keyword. Rules are ordered by priority. A
-detection that lies inside the span of one with the same or a higher priority
-is suppressed, so "licensed under the gnu lesser general public license" is
+detection that lies inside the span of a longer one with the same priority, or
+of any with a higher one, is suppressed, so "licensed under the gnu lesser general public license" is
 not also reported as the plain title it contains. Base signatures are phrases
 whose every occurrence is counted and whose label always stays.
 """
@@ -101,7 +101,7 @@ cc-by-nc-sa | cc by | cc by nc sa(?: [1-4] [05])? | cc by nc sa [1-4] [05]
 cc-by-nc | cc by | cc by nc(?: [1-4] [05])? | cc by nc [1-4] [05]
 cc-by-nd | cc by | cc by nd(?: [1-4] [05])? | cc by nd [1-4] [05]
 cc-by-sa | cc by | cc by sa(?: [1-4] [05])? | cc by sa [1-4] [05]
-cc-by | cc by | cc by(?: [1-4] [05])? | cc by [1-4] [05]
+cc-by | cc by | cc by [1-4] [05] | cc by(?: [1-4] [05])?
 cc-by-nc-nd | creative commons | creative commons attribution non ?commercial no ?deriv(?:ative)?s | creative commons by nc nd
 cc-by-nc-sa | creative commons | creative commons attribution non ?commercial share ?alike | creative commons by nc sa
 cc-by-nc | creative commons | creative commons attribution non ?commercial | creative commons by nc
@@ -133,6 +133,32 @@ epl-2 | eclipse org legal epl (?:v20|2 0)
 boost-1 | boost org license 1 0
 """
 
+# Licence texts: label | words that start every match | pattern. A longer match hides those inside it.
+TEXTS = r"""
+mit | permission is hereby granted | permission is hereby granted free of charge to any person obtaining a copy
+mit | permission is hereby granted | permission is hereby granted free of charge to any person
+mit-0 | permission is hereby granted | permission is hereby granted free of charge to any person(?: [^ ]+){20,60}? furnished to do so the software is provided
+x11 | permission is hereby granted | permission is hereby granted free of charge to any person(?: [^ ]+){60,200}? except as contained in this notice the name
+ncsa | permission is hereby granted | permission is hereby granted free of charge to any person(?: [^ ]+){20,90}? redistributions of source code must retain
+boost-1 | permission is hereby granted | permission is hereby granted free of charge to any person or organization obtaining a copy
+ofl-1.1 | permission is hereby granted | permission is hereby granted free of charge to any person obtaining a copy of the font software
+bsd-2-clause | redistribution and use | redistribution and use in source and binary forms
+bsd-3-clause | redistribution and use | redistribution and use in source and binary forms(?: [^ ]+){30,160}? (?:neither the names? of|the names? of(?: [^ ]+){1,12}? may not be used to endorse)
+bsd-4-clause | redistribution and use | redistribution and use in source and binary forms(?: [^ ]+){30,160}? all advertising materials mentioning(?: [^ ]+){10,80}? neither the names? of
+isc | permission to use | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided
+0bsd | permission to use | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)
+postgresql | permission to use | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement
+zlib | permission is granted | permission is granted to anyone to use this software for any purpose including commercial applications
+apache-2 | terms and conditions for use | terms and conditions for use reproduction and distribution 1 definitions
+apache-2 | subject to the terms | subject to the terms and conditions of this licen[cs]e each contributor hereby grants to you a perpetual
+unlicense | this is free | this is free and unencumbered software released into the public domain
+wtfpl | do what the | do what the fuck you want to public licen[cs]e
+fsfap | copying and distribution | copying and distribution of this file with or without modification are permitted in any medium
+gfdl | permission is granted | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[cs]e
+artistic-2 | everyone is permitted | everyone is permitted to copy and distribute verbatim copies of this licen[cs]e document but changing it is not allowed preamble this licen[cs]e establishes the terms under which a given free software package
+all-rights-reserved | no part of | no part of this (?:publication|book|work|document) may be reproduced
+"""
+
 # How a licence is cited: pattern, keyword (None: the licence's own; "id": its identifier's
 # first word), priority and strength. {name} and {id} are the columns above, {short} is the identifier as people write it.
 CITATIONS = (
@@ -160,6 +186,7 @@ class Rule:
     pattern: str
     priority: int
     strength: float
+    identifier: str = ""  # also a detection where "or" or "and" joins it to another one
 
 
 def _short(identifier: str) -> str:
@@ -176,9 +203,11 @@ def signature_rules() -> list[Rule]:
         for label, keywords, name, identifier in rows:
             own = re.match("[a-z0-9]+", identifier).group() if gate == "id" else gate or keywords
             pattern = form.format(name=f"(?:{name})", id=identifier, short=_short(identifier))
-            rules.append(Rule(label, own, pattern, priority, strength))
+            rules.append(Rule(label, own, pattern, priority, strength, identifier))
     for label, address in (line.split(" | ") for line in ADDRESSES.strip().splitlines()):
         rules.append(Rule(label, " ".join(address.split()[:2]), address, 2, 0.9))
+    for label, keyword, pattern in (line.split(" | ") for line in TEXTS.strip().splitlines()):
+        rules.append(Rule(label, keyword, pattern, 3, 0.95))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
@@ -208,15 +237,26 @@ class Scanner:
         for keyword, members in by_keyword.items():
             self.gates.add_word(f" {keyword}", (keyword, members))
         self.gates.make_automaton()
+        first: dict[str, Rule] = {}
+        for rule, _ in self.rules:
+            if rule.identifier:
+                first.setdefault(rule.identifier, rule)
+        self.joined = [first[identifier] for identifier in sorted(first, key=len, reverse=True)]  # "mit 0" before "mit"
+        names = "|".join(f"({re.sub(r'[(](?![?])', '(?:', rule.identifier)})" for rule in self.joined)
+        self.join = re.compile(f" (?:or|and)(?: the)? (?:{names})(?= )") if names else None
 
     def detections(self, words: str) -> list[tuple[int, int, Rule]]:
         """Kept detections as (start, end, rule) in characters of ``words``."""
         open_rules = sorted({i for members in dict(v for _, v in self.gates.iter(words)).values() for i in members})
+        found = [(m.start(), m.end(), rule) for rule, pattern in (self.rules[i] for i in open_rules) for m in pattern.finditer(words)]
         kept: list[tuple[int, int, Rule]] = []
-        for rule, pattern in (self.rules[i] for i in open_rules):
-            for m in pattern.finditer(words):
-                if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
-                    kept.append((m.start(), m.end(), rule))
+        for start, end, rule in sorted(found, key=lambda d: (-d[2].priority, d[0] - d[1])):
+            if not any(a <= start and end <= b for a, b, _ in kept):
+                kept.append((start, end, rule))
+        for _, end, _ in kept:  # grows while further licences are joined on
+            more = self.join and self.join.match(words, end)
+            if more and not any(a <= more.start(more.lastindex) and more.end() <= b for a, b, _ in kept):
+                kept.append((more.start(more.lastindex), more.end(), self.joined[more.lastindex - 1]))
         return kept
 
     def base_places(self, words: str) -> list[tuple[int, str]]:

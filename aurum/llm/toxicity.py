@@ -26,7 +26,7 @@ from aurum.llm.shared import stored, texts
 WORD = re.compile(r"[^\W_]+")
 STEMS = (5, 6, 7)  # lengths of the word beginnings in the lexicon, beside whole words
 LEVELS = 6  # level 0: not in the lexicon
-GAP = 8  # a longer run of words outside the lexicon acts like one of this length
+CONTEXT = 8  # words outside the lexicon that are kept before each lexicon word in the training sequences
 CHAIN = 64  # words in one training sequence
 WORDS_KEPT = 250_000  # the first words met, which include the frequent ones
 
@@ -71,6 +71,19 @@ def lexicon_hits(text: str | None, levels: _Levels) -> tuple[int, np.ndarray, np
     return len(found), places, found[places]
 
 
+def _runs(move: np.ndarray, step: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``move`` times ``step`` to the power of each length, up to a factor, by repeated squaring."""
+    out = np.repeat(move[None], len(lengths), axis=0)
+    left = lengths.copy()
+    while left.any():
+        out = np.where((left & 1)[:, None, None] == 1, out @ step, out)
+        out /= out.sum(axis=(1, 2), keepdims=True)
+        step = step @ step
+        step /= step.sum()
+        left >>= 1
+    return out
+
+
 def marginals(places: np.ndarray, levels: np.ndarray, emission: np.ndarray, transition: np.ndarray) -> np.ndarray:
     """Probability of the toxic tag for each lexicon word, by forward-backward.
 
@@ -79,11 +92,7 @@ def marginals(places: np.ndarray, levels: np.ndarray, emission: np.ndarray, tran
     """
     n = len(levels)
     move = np.exp(transition)
-    runs = [move]
-    for _ in range(GAP):
-        runs.append(runs[-1] @ (np.exp(emission[0])[:, None] * move))
-        runs[-1] /= runs[-1].sum()
-    between = [runs[min(gap, GAP)] for gap in np.diff(places, prepend=-1) - 1]
+    between = _runs(move, np.exp(emission[0])[:, None] * move, np.diff(places, prepend=-1) - 1)
     weight = np.exp(emission)[levels]
     forward, backward = np.empty((n, 2)), np.ones((n, 2))
     state = np.array([1.0, 0.0])
@@ -180,9 +189,7 @@ def learn_toxicity(labelled: DataFrame, labels: DataFrame, max_rows: int = 8_000
         .where(F.col("toxic") >= max(2, min(6, toxic_docs // 20)))
         .withColumn("strength", ratio - F.sqrt(1 / a + 1 / b))
         .where("strength > 0.8")
-        .orderBy(F.desc("strength"), "stem")
-        .limit(5_000)
-        .collect()
+        .collect()  # words of at most max_rows texts
     )
     lexicon = {r.stem: min(LEVELS - 1, 1 + int((r.strength - 0.8) / 0.9)) for r in found}
 
@@ -207,10 +214,10 @@ def learn_toxicity(labelled: DataFrame, labels: DataFrame, max_rows: int = 8_000
 
 def _fit(lexicon: dict[str, int], docs: list) -> ToxicityModel:
     truth = np.array([float(d.toxic == 1) for d in docs])
-    streams, tags = [np.zeros(GAP, dtype=int)], [np.zeros(GAP, dtype=int)]
+    streams, tags = [np.zeros(CONTEXT, dtype=int)], [np.zeros(CONTEXT, dtype=int)]
     for d, y in zip(docs, truth):
-        for gap, level in zip(np.diff(d.places, prepend=-1 - GAP), d.levels):
-            run = min(int(gap) - 1, GAP)
+        for gap, level in zip(np.diff(d.places, prepend=-1 - CONTEXT), d.levels):
+            run = min(int(gap) - 1, CONTEXT)
             streams.append(np.array([0] * run + [level]))
             tags.append(np.array([0] * run + [int(y)]))
     stream, tag = np.concatenate(streams), np.concatenate(tags)

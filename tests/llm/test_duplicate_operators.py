@@ -267,3 +267,54 @@ def test_pages_without_id_are_archived(spark, tmp_path):
     assert sorted((r.page_id or 0, r.refers_to or 0, r.record_type) for r in found) == [
         (0, 0, "response"), (0, 2, "revisit"), (2, 0, "response")
     ]
+
+
+def test_equal_numbers_of_a_question_may_differ_in_its_copy(spark):
+    # A question made up for the test, and copies of it with other numbers and names.
+    item = "A farmer called Tom has 3 cows and 3 goats in a field behind the old house. How many animals does Tom have there?"
+    copies = {
+        1: item.replace("3 cows and 3", "4 cows and 6").replace("Tom", "Sam"),
+        2: item.replace("called Tom", "called Sam").replace("does Tom", "does Bob"),
+    }
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(copies.items()), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"),
+    )
+    assert [(r.doc_id, r.reworded) for r in found.collect()] == [(1, True)]
+
+
+def test_contamination_matches_brute_force(spark):
+    """Whole and partial copies with other numbers, next to a count of shared windows over all pairs."""
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(400)]
+
+    def text(n):
+        return [str(rng.randrange(2, 99)) if rng.random() < 0.15 else rng.choice(words) for _ in range(n)]
+
+    items = [text(rng.randint(24, 40)) for _ in range(25)]
+    docs = []
+    for _ in range(120):
+        parts = text(rng.randint(0, 60))
+        for item in rng.sample(items, rng.choice([0, 1, 1, 2])):
+            start = rng.choice([0, 0, rng.randrange(len(item) // 2)])
+            part = item[start : start + rng.randint(6, len(item))]
+            parts += [str(rng.randrange(2, 99)) if w.isdigit() else w for w in part] + text(9)
+        docs.append(parts)
+
+    def windows(parts):
+        kinds = ["#" if w.isdigit() else w for w in parts]
+        return [tuple(kinds[i : i + 5]) for i in range(len(kinds) - 4)]
+
+    expected = {}
+    for d, doc in enumerate(docs):
+        held = set(windows(doc))
+        for i, item in enumerate(items):
+            share = sum(w in held for w in windows(item)) / len(windows(item))
+            if share >= 0.5:
+                expected[d, i] = round(share, 9)
+    found = decontamination.find_contamination(
+        spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+    )
+    assert len(expected) > 40
+    assert {(r.doc_id, r.item_id): round(r.share, 9) for r in found.collect()} == expected

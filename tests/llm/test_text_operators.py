@@ -181,8 +181,81 @@ def test_marginals_equal_enumeration():
     assert np.allclose(toxicity.marginals(places, levels, emission, transition), toxic / total)
 
 
+def test_marginals_over_long_gaps():
+    """Lexicon words 30 and 500 words apart, next to a forward and a backward pass over every word."""
+    rng = np.random.default_rng(1)
+    emission, transition = rng.normal(size=(toxicity.LEVELS, 2)), rng.normal(size=(2, 2)) + 3 * np.eye(2)
+    places, levels = np.array([30, 31, 62, 563]), np.array([3, 1, 2, 4])
+    stream = np.zeros(564, dtype=int)
+    stream[places] = levels
+    forward, backward = [np.exp(transition[0] + emission[stream[0]])], [np.ones(2)]
+    for v in stream[1:]:
+        state = forward[-1] @ np.exp(transition) * np.exp(emission[v])
+        forward.append(state / state.sum())
+    for v in stream[:0:-1]:
+        state = np.exp(transition) @ (np.exp(emission[v]) * backward[-1])
+        backward.append(state / state.sum())
+    both = np.array(forward) * np.array(backward[::-1])
+    assert np.allclose(toxicity.marginals(places, levels, emission, transition), (both[:, 1] / both.sum(axis=1))[places])
+
+
 def test_toxicity_without_toxic_documents(spark):
     docs = rows_of(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(0, 0), (1, 0), (2, None)], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()
     assert len(scores) == len(ODD_TEXTS) and all(r.score < 0.1 for r in scores)
+
+
+LICENCE_TEXTS = {
+    (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+        "and associated documentation files (the \"Software\"), to deal in the Software without "
+        "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions: The above copyright notice"
+    ): "mit",
+    (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+        "and associated documentation files (the \"Software\"), to deal in the Software without "
+        "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so. THE SOFTWARE IS PROVIDED"
+    ): "mit-0",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd-2-clause",
+    (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain "
+        "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided "
+        "with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used"
+    ): "bsd-3-clause",
+    (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies."
+    ): "isc",
+    (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted. THE SOFTWARE"
+    ): "0bsd",
+    "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions.": "apache-2",
+    (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
+        "the License, or (at your option) any later version."
+    ): "gpl-3",
+    "Please put me in cc by Monday": "",
+    "licensed under CC BY": "cc-by",
+    "CC BY 4.0": "cc-by",
+    "a CC-BY licence": "cc-by",
+    "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache-2,mit",
+    "licensed under the MIT license or Apache-2.0 and BSD-3-Clause": "apache-2,bsd-3-clause,mit",
+}
+
+
+def test_licence_texts_and_expressions():
+    scanner = licenses._standard_scanner()
+    assert {text: scanner.scan(text)["labels"] for text in LICENCE_TEXTS} == LICENCE_TEXTS
