@@ -115,14 +115,17 @@ def learn_profiles(
     return profiles
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, list[float]], seed: int = 7) -> DataFrame:
-    """Nearest language of each text: ``docs(doc_id, text)`` to ``(doc_id, lang_pred, score)``.
+def identify_language(
+    docs: DataFrame, profiles: dict[str, list[float]], seed: int = 7, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Nearest language of each text: ``docs(doc_id, text)`` to ``(doc_id, lang_pred, score)`` and the columns ``carry``.
 
     ``score`` is the cosine with the nearest prototype, not below 0. A text
     that is NULL or holds no letter is ``und`` with score 0, as is every text
     when no profile was learned. Ties go to the language first in the alphabet.
     """
-    kind = dict(docs.dtypes)["doc_id"]
+    kinds = dict(docs.dtypes)
+    own = ("doc_id", *carry)
     languages = sorted(profiles)
     learned = np.array([profiles[x] for x in languages], dtype=np.float64)
 
@@ -143,8 +146,10 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[float]], seed: i
                 names.append(languages[best])
                 scores.append(float(min(max(near[best], 0.0), 1.0)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=["doc_id", "lang_pred", "score"],
+                [*(batch.column(c) for c in own), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                names=[*own, "lang_pred", "score"],
             )
 
-    return texts(docs, "doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+    sent = texts(docs, *dict.fromkeys(["doc_id", "text", *carry]))
+    returned = ", ".join(f"`{c}` {kinds[c]}" for c in own)
+    return sent.mapInArrow(identify, f"{returned}, lang_pred string, score double")
