@@ -17,16 +17,22 @@ from aurum.llm.shared import stored
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go.
-
-    Without labelled documents no language can be learned, and only the letters count.
+def known_languages(
+    spark: SparkSession, docs: DataFrame, tables_dir: str, languages: tuple[str, ...] = ()
+) -> DataFrame:
+    """Keep documents whose language can be told, and fill in ``lang`` where it is missing.
+
+    Those without any letter go. If ``languages`` are named, only documents
+    stay whose text reads like one of them, whatever their ``lang`` says. Without
+    labelled documents no language can be learned, and only the letters count.
     """
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
-    rejected = language.identify_language(_by_text(docs), profiles).where(F.col("lang_pred") == language.UNKNOWN)
-    return _without(docs, rejected)
+    found = language.identify_language(docs, profiles, carry=COLUMNS[1:]).where(F.col("lang_pred") != language.UNKNOWN)
+    if languages:
+        found = found.where(F.col("lang_pred").isin(*languages))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
