@@ -9,6 +9,7 @@ The block matrix times the whitening matrix then projects all rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -88,6 +89,7 @@ def whiten_vectors(vectors: DataFrame, components: int = 4, scale: int = 256) ->
     row_blocks = -(-n // per_block)
     centred = MLUtils.convertVectorColumnsFromML(centred, "vector")
     blocks = IndexedRowMatrix(centred, n, length).toBlockMatrix(per_block, length)
+    blocks.persist(StorageLevel.DISK_ONLY)  # read by both sides of the first product and by the second
 
     variances, directions = np.linalg.eigh(_gram(blocks, row_blocks) / n)
     total = max(float(variances.sum()), 0.0)
