@@ -74,18 +74,29 @@ def test_streaming_monthly_revenue_restart(spark, trades):
     assert rows(result) == rows(revenue.monthly_revenue(trades))
     # A rerun with nothing new changes nothing.
     assert rows(stream_jobs.monthly_revenue(spark, landing, ckpt, out)) == rows(result)
-    # The newest snapshot of each month holds every (month, user) pair once.
-    log = spark.read.parquet(out + "_snapshots")
-    assert log.select("batch_id").distinct().count() >= 2
-    newest = log.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
-    pairs = spark.read.parquet(out + "_pairs").join(newest, ["part", "batch_id"])
+    # Every (month, user) pair is stored once, by the trigger that saw it first.
+    pairs = spark.read.parquet(out + "_pairs")
+    assert pairs.select("batch_id").distinct().count() >= 2
     expected = (
-        trades.where(F.col("ordered_at").isNotNull())
+        trades.where(F.col("ordered_at").isNotNull() & F.col("user_id").isNotNull())
         .select(F.date_format("ordered_at", "yyyy-MM").alias("month"), "user_id")
         .distinct()
     )
     assert pairs.count() == expected.count()
     assert pairs.select("month", "user_id").distinct().count() == expected.count()
+    # A trigger that is run again after a stop replaces what it stored.
+    last = max(int(name) for name in os.listdir(os.path.join(ckpt, "commits")) if name.isdigit())
+    os.remove(os.path.join(ckpt, "commits", str(last)))
+    os.remove(os.path.join(ckpt, "commits", f".{last}.crc"))
+    assert rows(stream_jobs.monthly_revenue(spark, landing, ckpt, out)) == rows(result)
+
+
+def test_streaming_channels_without_any_user(spark, trades):
+    base = scratch()
+    nobody = trades.where("ordered_at is not null").limit(5).withColumn("user_id", F.lit(None).cast("long"))
+    landing = land(nobody, "source_file", os.path.join(base, "landing"))
+    found = stream_jobs.channel_revenue(spark, landing, os.path.join(base, "c"), os.path.join(base, "o"))
+    assert rows(found) == rows(revenue.channel_revenue(nobody))
 
 
 def test_streaming_keyed_jobs_equal_batch(spark, trades):
