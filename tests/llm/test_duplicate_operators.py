@@ -156,6 +156,33 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch):
     assert embeddings.similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_clustered_vectors_are_copied_to_few_cells(spark, monkeypatch):
+    """Twice the clusters must not mean twice the copies of each vector."""
+    monkeypatch.setattr(embeddings, "BLOCK", 20)
+    compared = []
+    original = embeddings._block_links
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches, threshold):
+        def seen():
+            for batch in batches:
+                rows_seen.add(len(batch))
+                yield batch
+
+        return original(seen(), threshold)
+
+    monkeypatch.setattr(embeddings, "_block_links", counting)
+    rng = np.random.default_rng(8)
+    for clusters in (8, 32):
+        centres = np.eye(32)[:clusters]
+        rows = [(i, (centres[i % clusters] + rng.normal(size=32) * 0.01).tolist()) for i in range(clusters * 40)]
+        before = rows_seen.value
+        found = embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+        assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, 39, i % clusters) for i, _ in rows}
+        compared.append((rows_seen.value - before) / len(rows))
+    assert compared[1] < 2 * compared[0]
+
+
 def test_archives_read_back_whole(spark, tmp_path):
     bodies = [None, "", "<p>é</p>", "<p>é</p>", "<p>é</p>"] + [f"<html>{'page text ' * 20}{i % 90}</html>" for i in range(300)]
     urls = [None, "http://x/ä b"] + [f"http://x/{i}" for i in range(2, len(bodies))]
