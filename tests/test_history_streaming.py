@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,19 @@ def test_clustered_copy_reads_back_the_same_rows(trades):
     assert rows(month.drop("order_month")) == rows(direct)
 
 
+def test_clustered_files_are_sorted_by_user_and_time(spark, trades):
+    path = os.path.join(scratch(), "clustered")
+    history.write_trades_clustered(trades, path)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    longest = 0
+    for name in sorted(files, key=os.path.getsize)[-5:]:
+        found = pq.ParquetFile(name).read(columns=["user_id", "ordered_at"]).to_pylist()
+        keys = [(r["user_id"] is not None, r["user_id"] or 0, r["ordered_at"] is not None, str(r["ordered_at"])) for r in found]
+        assert keys == sorted(keys)
+        longest = max(longest, len(set(keys)))
+    assert longest > 10
+
+
 def land(df, key: str, folder: str) -> str:
     df.withColumn("export_file", F.col(key)).repartition("export_file").write.partitionBy(
         "export_file"
