@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aurum.functions.columns import export_date, price_times_grams, round_half_up, safe_ratio
 from aurum.operators.dedup import TRADE_COLUMNS, TRADE_VALUE_ORDER, latest_trades
 from aurum.operators.joins import join_users
+from aurum.operators.rollups import known_users
 
 TOLERANCE_PCT = 1
 LOST_SEPARATOR = 1_000  # an amount with its thousands comma read as the decimal point
@@ -46,17 +47,20 @@ def curated_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     same = F.struct(*fixed).eqNullSafe(F.struct(*[new.alias(name) for name, new in fixed.items()]))
     orders = latest_trades(trades).withColumns({**fixed, "repaired": ~same})
 
-    users = accounts.select("user_id", F.lit(True).alias("has_account")).distinct()
+    # Few users order without an account. A list of them is far shorter than one of all accounts, and mostly
+    # short enough for each task to hold, so the orders needn't be shuffled and sorted again by user.
+    traders = known_users(trades).select("user_id").distinct()
+    strangers = traders.join(accounts, "user_id", "left_anti").withColumn("stranger", F.lit(True))
     good = (F.least(amount, price, grams) > 0) & close(amount, value(), F.greatest(amount, value()))
     complete = F.array_size(F.array_compact(F.array(amount, price, grams))) == 3
     checks = {
         "no_time": F.col("ordered_at").isNull(),
         "no_user": F.col("user_id").isNull(),
-        "no_account": F.col("has_account").isNull(),
+        "no_account": F.col("user_id").isNull() | F.col("stranger").isNotNull(),
         "bad_value": ~F.coalesce(good & complete, F.lit(False)),
     }
     reasons = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    return join_users(orders, users, "left").withColumn("reasons", reasons).select(*CURATED_COLUMNS)
+    return join_users(orders, strangers, "left").withColumn("reasons", reasons).select(*CURATED_COLUMNS)
 
 
 def store_curated_trades(trades: DataFrame, accounts: DataFrame, path: str) -> DataFrame:

@@ -108,6 +108,23 @@ def test_repairs_and_reasons(spark, tmp_path):
     assert trusted.schema["amount"].dataType.simpleString() == "decimal(24,6)" and held.count() == 5
 
 
+def test_curated_orders_are_not_shuffled_by_user(spark):
+    day = dt.datetime(2025, 1, 1)
+    orders = [order(i, i % 50 or None, day, "10") for i in range(200)] + [order(i, 10**9 + i % 2, day, "10") for i in range(200, 210)]
+    accounts = spark.createDataFrame([account(None), account(1)], ACCOUNTS)
+    accounts = accounts.unionByName(spark.range(2, 50_000).withColumnRenamed("id", "user_id"), allowMissingColumns=True)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")  # too little for a list of all accounts
+    try:
+        curated = curation.curated_trades(spark.createDataFrame(orders, TRADES), accounts)
+        assert "hashpartitioning(user_id" not in curated._jdf.queryExecution().executedPlan().toString()
+        found = {r.order_id: r.reasons for r in curated.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    expected = {i: [] if i % 50 else ["no_user", "no_account"] for i in range(200)}
+    assert found == expected | dict.fromkeys(range(200, 210), ["no_account"])
+
+
 def test_restatements_since_the_close(spark):
     jan, feb = dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 1)
     files = {name: f"orders_{date}.csv" for name, date in {"close": "2025-02-07", "late": "2025-02-08", "march": "2025-03-08"}.items()}
