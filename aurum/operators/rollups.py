run_analyses: sum the orders per user once for the analyses that need no more

Symptom: run_analyses read its weekly summary of the orders again for nearly every analysis, and four of them summed it per user each time.
Evidence: over 2.8 million orders 15.8 million rows were read. Nine scans went over the summary of 1.0 million rows, five of them only for sums per user.
Fix: store those sums once, with at most two rows per user, and give them to conversion_funnel, value_tiers, rfm_segments and verification_comparison. nightly_refresh shares this code.
Effect: at 1 GB of input CPU 877 -> 869 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.88 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 711 -> 711 MB; at 6 GB of input CPU 3545 -> 3427 s, shuffle 16.21 -> 16.21 GB, spill 0.00 -> 0.00 GB, read 30.97 -> 20.98 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 455 -> 455 MB; with hot keys, at 1 GB of input CPU 840 -> 830 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.68 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1114 -> 1114 MB.

@@ -71,6 +71,19 @@ def weekly_orders(trades: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_user(weekly: DataFrame) -> DataFrame:
+    """Rows of :func:`weekly_orders` summed per user, for analyses that ask for nothing finer.
+
+    A user has one row for the dated orders and one for those without a time,
+    which some analyses leave out.
+    """
+    return (
+        weekly.groupBy("user_id", F.isnull("ordered_at").alias("undated"))
+        .agg(F.min("ordered_at").alias("ordered_at"), F.max("last_at").alias("last_at"), *order_measures())
+        .drop("undated")
+    )
+
+
 def group_with_users(df: DataFrame, keys: list[str]) -> DataFrame:
     """Aggregate orders per ``keys`` (column names) with an exact distinct-user count.
 

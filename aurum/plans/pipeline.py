@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aurum.operators.rollups import weekly_orders
+from aurum.operators.rollups import orders_by_user, weekly_orders
 from aurum.plans import cohorts, funnel, revenue, segments
 from aurum.plans.reports import live_query
 from aurum.sources import ingest
@@ -53,6 +53,10 @@ def standard_analyses(
     ]
 
 
+# Analyses that need the orders only as sums per user.
+PER_USER = {"conversion_funnel", "value_tiers", "rfm_segments", "verification_comparison"}
+
+
 def write_result(df: DataFrame, path: str) -> int:
     """Write a result table, replacing it, and return the rows written."""
     return replace_table(df, path)
@@ -91,16 +95,24 @@ def _run_steps(
 def _run_standard(
     trades: DataFrame, accounts: DataFrame, out_dir: str, since: dt.datetime, as_of: dt.datetime
 ) -> list[tuple[str, str, int | None, str | None]]:
-    """Run the eight analyses on one shared weekly summary of the orders, stored beside the results by user.
+    """Run the eight analyses on shared summaries of the orders, stored beside the results by user.
 
-    The orders themselves are read twice, to find each user's first one and to
-    sum them. If that fails, each analysis reads the orders and reports for itself.
+    The orders themselves are read twice, to find each user's first one and to sum
+    them by week. The weeks are then summed per user for the analyses of ``PER_USER``.
+    If a summary fails, its analyses read what it was to be made from and report for themselves.
     """
+    users = trades
     try:
-        trades = store_by_user(weekly_orders(trades), os.path.join(out_dir, "weekly_orders"))
+        users = trades = store_by_user(weekly_orders(trades), os.path.join(out_dir, "weekly_orders"))
+        users = store_by_user(orders_by_user(trades), os.path.join(out_dir, "orders_by_user"))
     except Exception as exc:
-        logging.getLogger(__name__).warning("no weekly summary of the orders: %s", exc)
-    return _run_steps(trades, accounts, out_dir, standard_analyses(since, as_of))
+        logging.getLogger(__name__).warning("no summary of the orders: %s", exc)
+
+    def on_users(analysis: Analysis) -> Analysis:
+        return lambda _, accounts: analysis(users, accounts)
+
+    steps = [(name, on_users(fn) if name in PER_USER else fn) for name, fn in standard_analyses(since, as_of)]
+    return _run_steps(trades, accounts, out_dir, steps)
 
 
 def sql_analysis(spark: SparkSession, sql: str) -> Analysis:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal as D
 
 import pytest
 
-from aurum.operators.rollups import weekly_orders
+from aurum.operators.dedup import ACCOUNT_COLUMNS, TRADE_COLUMNS
+from aurum.operators.rollups import orders_by_user, weekly_orders
 from aurum.plans import pipeline
 from aurum.sources.tables import store_by_user
 from tests.conftest import data_root
+from tests.test_scale_rules import ACCOUNTS, TRADES
 
 
 def test_run_analyses_writes_results_and_survives_a_failure(spark):
@@ -77,6 +81,38 @@ def test_analyses_agree_on_orders_and_their_weekly_summary(spark, tmp_path):
         assert not any("trades.parquet" in path for path in found.inputFiles())
 
 
+def test_analyses_per_user_agree_on_orders_and_their_sums(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.01")
+    trades, accounts = (spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("trades", "accounts"))
+    # Made up: users without any dated order, and orders without a user.
+    at, one = dt.datetime(2025, 3, 1), D(1)
+    orders = [(-1, None), (-1, None), (-2, at), (-2, None), (None, at), (None, None)]
+    odd = [(i, user, time, D(i), one, one, one, None, "o.csv") for i, (user, time) in enumerate(orders)]
+    known = [(user, at, None, None, "web", None, None, 1, 3, one, one, one, "u.csv") for user in (-1, -2, -2, -3)]
+    trades = trades.select(*TRADE_COLUMNS).union(spark.createDataFrame(odd * 2, TRADES))
+    accounts = accounts.select(*ACCOUNT_COLUMNS).union(spark.createDataFrame(known, ACCOUNTS))
+    users = store_by_user(orders_by_user(weekly_orders(trades)), str(tmp_path / "users"))
+    assert users.count() <= 2 * trades.select("user_id").distinct().count()
+    for name, analysis in pipeline.standard_analyses():
+        if name in pipeline.PER_USER:
+            found, expected = ([tuple(r) for r in analysis(orders, accounts).collect()] for orders in (users, trades))
+            assert found == expected, name
+
+
+def test_weekly_orders_are_read_once_for_all_analyses_per_user(spark, tmp_path, monkeypatch):
+    read = {}
+
+    def note(df, path):
+        read[os.path.basename(path)] = {part for file in df.inputFiles() for part in file.split("/")}
+        return 0
+
+    monkeypatch.setattr(pipeline, "write_result", note)
+    folder = os.path.join(data_root(), "sf0.001")
+    pipeline.run_analyses(spark, *(os.path.join(folder, f"{n}.parquet") for n in ("trades", "accounts")), str(tmp_path))
+    assert {name for name, parts in read.items() if "weekly_orders" in parts} == {"cohort_retention", "monthly_revenue", "channel_revenue"}
+    assert not any("trades.parquet" in parts for parts in read.values()) and len(read) == 8
+
+
 def test_analyses_replace_those_of_an_earlier_session(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     paths = [os.path.join(folder, f"{n}.parquet") for n in ("trades", "accounts")]
